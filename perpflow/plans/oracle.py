@@ -1,0 +1,12 @@
+"""DuckDB reference SQL for the jobs, written in the plain (naive) form.
+
+Each statement runs over views named after the landed tables. The
+statements state each job's result directly - correlated sums, explicit
+ranking - so they check the Spark plans independently.
+"""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
