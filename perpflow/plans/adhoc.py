@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perpflow.plans.common import typed_table
+from perpflow.plans.sql_parts import TYPED_FUNDING, TYPED_ORDERS, TYPED_POSITIONS, TYPED_STATS, TYPED_TRADES, TYPED_TRANSFERS
 
 VIEWS = {
     "trades": "trades",
@@ -35,3 +36,15 @@ def adhoc_query(spark: SparkSession, source_dir: str, sql: str = OVERVIEW_SQL) -
 
 def run_adhoc_table_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return adhoc_query(spark, source_dir)
+
+
+# Reference SQL (DuckDB): the overview over the decoded tables.
+
+
+TABLE_OVERVIEW_SQL = " UNION ALL ".join(
+    f"SELECT '{v}' AS table_name, count(*) AS row_count, count(DISTINCT id) AS key_count FROM ({sql})"
+    for v, sql in (
+        ("trades", TYPED_TRADES), ("transfers", TYPED_TRANSFERS), ("perp_orders", TYPED_ORDERS),
+        ("funding_rates", TYPED_FUNDING), ("positions", TYPED_POSITIONS), ("stats", TYPED_STATS),
+    )
+)

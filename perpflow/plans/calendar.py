@@ -49,3 +49,27 @@ def run_block_calendar(spark: SparkSession, source_dir: str, start: str = DEFAUL
 
 def run_window_boundary_blocks(spark: SparkSession, source_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]) -> DataFrame:
     return window_boundary_blocks(read_landed(spark, source_dir, "block_headers"), start, end)
+
+
+# Reference SQL (DuckDB, plain form: each tick looks up its first header).
+
+_CAL_S, _CAL_E = utc_midnight(DEFAULT_START), utc_midnight(DEFAULT_END)
+_WIN_S, _WIN_E = utc_midnight(DEFAULT_WINDOW[0]), utc_midnight(DEFAULT_WINDOW[1])
+
+BLOCK_CALENDAR_SQL = f"""
+WITH t AS (SELECT {_CAL_S} + k * {CALENDAR_STEP_SECONDS} AS tick FROM (SELECT unnest(range(1, {(_CAL_E - _CAL_S) // CALENDAR_STEP_SECONDS} + 1)) AS k)),
+h AS (
+  SELECT tick, (SELECT block FROM block_headers b WHERE b.timestamp >= t.tick ORDER BY b.timestamp, b.block LIMIT 1) AS block FROM t
+)
+SELECT strftime(make_timestamp(h.tick * 1000000), '%Y-%m-%dT%H:%M:%S') || '.000Z' AS date, h.block,
+       (SELECT timestamp FROM block_headers b WHERE b.block = h.block) AS ts_block, CAST(h.tick * 1000 AS BIGINT) AS ts
+FROM h WHERE h.block IS NOT NULL
+"""
+
+WINDOW_BOUNDARY_BLOCKS_SQL = f"""
+WITH w AS (SELECT block, timestamp FROM block_headers WHERE timestamp BETWEEN {_WIN_S} AND {_WIN_E})
+SELECT (SELECT block FROM w ORDER BY timestamp, block LIMIT 1) AS first_block,
+       (SELECT block FROM w ORDER BY timestamp DESC, block DESC LIMIT 1) AS last_block,
+       (SELECT count(*) FROM w) AS blocks
+WHERE (SELECT count(*) FROM w) >= 2
+"""

@@ -9,6 +9,7 @@ from perpflow.functions.decode import amount_or_zero
 from perpflow.functions.measures import dec_add
 from perpflow.operators.series import zero
 from perpflow.sources.tables import read_landed
+from perpflow.plans.sql_parts import ZERO, amt0
 
 
 def token_distribution(allocations: DataFrame, pool: str | None = None) -> DataFrame:
@@ -55,3 +56,25 @@ def run_token_distribution(spark: SparkSession, source_dir: str, pool: str | Non
 
 def run_allocation_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return allocation_totals(token_distribution(read_landed(spark, source_dir, "token_allocations"), None))
+
+
+# Reference SQL (DuckDB).
+
+
+TOKEN_DISTRIBUTION_SQL = f"""
+WITH a AS (SELECT lower(trim(address)) AS address, list, {amt0('tokens')} AS tokens FROM token_allocations)
+SELECT address,
+       coalesce(sum(tokens) FILTER (WHERE list = 'stakers'), {ZERO}) AS staker_tokens,
+       coalesce(sum(tokens) FILTER (WHERE list = 'traders'), {ZERO}) AS trader_tokens,
+       coalesce(sum(tokens) FILTER (WHERE list = 'stakers'), {ZERO}) + coalesce(sum(tokens) FILTER (WHERE list = 'traders'), {ZERO}) AS tokens,
+       coalesce(bool_or(list = 'pool_deals'), false) AS in_pool
+FROM a GROUP BY address HAVING bool_or(list IN ('stakers', 'traders'))
+"""
+
+ALLOCATION_TOTALS_SQL = f"""
+WITH d AS ({TOKEN_DISTRIBUTION_SQL})
+SELECT in_pool, count(*) AS addresses, sum(staker_tokens) AS staker_tokens, sum(trader_tokens) AS trader_tokens, sum(tokens) AS tokens
+FROM d GROUP BY in_pool
+UNION ALL
+SELECT NULL, count(*), sum(staker_tokens), sum(trader_tokens), sum(tokens) FROM d
+"""

@@ -33,6 +33,7 @@ from perpflow.plans.common import (
 from perpflow.session import run_folder
 from perpflow.sources.sinks import write_csv, write_json_records
 from perpflow.sources.tables import read_landed
+from perpflow.plans.sql_parts import MARGIN_ORDER as _MO, MARGIN_VERSIONS, OWNERS, STATS_ORDER as _SO, STATS_VERSIONS, TYPED_TRANSFERS, ZERO, amt0
 
 DEC = "decimal(38,18)"
 MARGIN_ORDER = ("block", "timestamp", "deposits", "margin")
@@ -454,3 +455,223 @@ def run_active_free_margin(spark: SparkSession, source_dir: str, b0: int = DEFAU
 def run_sub_account_owners(spark: SparkSession, source_dir: str) -> DataFrame:
     return sub_account_owners(sub_account_rows(spark, source_dir))
 
+
+
+# Reference SQL (DuckDB, plain form: one snapshot per block, outer joins per measure).
+
+
+
+def _margin_at(b: str) -> str:
+    return f"SELECT * FROM ({MARGIN_VERSIONS}) WHERE block <= {b} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_MO}) = 1"
+
+
+def _stats_at(b: str) -> str:
+    return f"SELECT * FROM ({STATS_VERSIONS}) WHERE block <= {b} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_SO}) = 1"
+
+
+def _mapped(sql: str, mode: str | None) -> str:
+    if mode is None:
+        return sql
+    if mode == "strict":
+        return f"SELECT o.owner AS account, x.* EXCLUDE (account) FROM ({sql}) x JOIN ({OWNERS}) o ON o.sub_account = x.account"
+    return f"SELECT coalesce(o.owner, x.account) AS account, x.* EXCLUDE (account) FROM ({sql}) x LEFT JOIN ({OWNERS}) o ON o.sub_account = x.account"
+
+
+def _margin_sums(b: str, mode: str | None = None) -> str:
+    return (
+        f"SELECT account, count(*) AS markets, sum(coalesce(margin, {ZERO})) AS margin, sum(coalesce(deposits, {ZERO})) AS deposits, "
+        f"sum(coalesce(withdrawals, {ZERO})) AS withdrawals FROM ({_mapped(_margin_at(b), mode)}) GROUP BY account"
+    )
+
+
+def _stats_sums(b: str, mode: str | None = None) -> str:
+    return (
+        f"SELECT account, sum(coalesce(total_trades, 0)) AS total_trades, sum(coalesce(liquidations, 0)) AS liquidations, "
+        f"sum(coalesce(total_volume, {ZERO})) AS total_volume, sum(coalesce(cross_margin_volume, {ZERO})) AS cross_margin_volume "
+        f"FROM ({_mapped(_stats_at(b), mode)}) GROUP BY account"
+    )
+
+
+def _valuation_sums(b: str, mode: str | None = None) -> str:
+    rows = (
+        f"SELECT lower(account) AS account, {amt0('profit_loss')} AS upnl, {amt0('accrued_funding')} AS funding FROM position_details "
+        f"WHERE block = (SELECT max(block) FROM position_details WHERE block <= {b})"
+    )
+    return f"SELECT account, sum(upnl) AS upnl, sum(funding) AS funding FROM ({_mapped(rows, mode)}) GROUP BY account"
+
+
+def _free_margin_sums(b: str) -> str:
+    rows = (
+        f"SELECT lower(id) AS account, {amt0('free_margin')} AS free_margin FROM cross_margin_accounts "
+        f"WHERE block = (SELECT max(block) FROM cross_margin_accounts WHERE block <= {b})"
+    )
+    return f"SELECT account, sum(free_margin) AS free_margin FROM ({_mapped(rows, 'strict')}) GROUP BY account"
+
+
+def _window_block(s: int, e: int, last: bool) -> str:
+    order = "timestamp DESC, block DESC" if last else "timestamp, block"
+    return f"(SELECT block FROM block_headers WHERE timestamp BETWEEN {s} AND {e} ORDER BY {order} LIMIT 1)"
+
+
+def _d(x: str, zero: str = ZERO) -> str:
+    return f"(coalesce({x}1, {zero}) - coalesce({x}0, {zero}))"
+
+
+def _competition_sql(b0: str, b1: str, mode: str | None = None, free_margin: bool = False) -> str:
+    parts = [
+        ("m", _margin_sums, ("margin", "deposits", "withdrawals")),
+        ("s", _stats_sums, ("total_trades", "liquidations", "total_volume", "cross_margin_volume")),
+        ("p", _valuation_sums, ("upnl", "funding")),
+    ]
+    ctes, cols, joins, accts = [], [], [], []
+    for alias, fn, measures in parts:
+        for side, b in ((0, b0), (1, b1)):
+            ctes.append(f"{alias}{side} AS ({fn(b, mode)})")
+            accts.append(f"SELECT account FROM {alias}{side}")
+            joins.append(f"LEFT JOIN {alias}{side} ON {alias}{side}.account = a.account")
+            for m in measures:
+                cols.append(f"{alias}{side}.{m} AS {m}{side}")
+    if free_margin:
+        for side, b in ((0, b0), (1, b1)):
+            ctes.append(f"f{side} AS ({_free_margin_sums(b)})")
+            accts.append(f"SELECT account FROM f{side}")
+            joins.append(f"LEFT JOIN f{side} ON f{side}.account = a.account")
+            cols.append(f"f{side}.free_margin AS free_margin{side}")
+    ctes.append(f"a AS ({' UNION '.join(accts)})")
+    return f"WITH {', '.join(ctes)} SELECT a.account, {', '.join(cols)} FROM a {' '.join(joins)}"
+
+
+def _scored_sql(b0: str, b1: str, keep: str, volume: str) -> str:
+    c = _competition_sql(b0, b1)
+    pnl = f"({_d('margin')} - {_d('deposits')} + {_d('withdrawals')} + {_d('upnl')} + {_d('funding')})"
+    capital = f"(coalesce(margin0, {ZERO}) + coalesce(upnl0, {ZERO}) + coalesce(funding0, {ZERO}) + {_d('deposits')})"
+    return (
+        f"SELECT account, {volume} AS volume, {_d('total_trades', '0')} AS trades, {_d('liquidations', '0')} AS liquidations, "
+        f"{pnl} AS pnl, CAST({pnl} AS DOUBLE) / greatest(500.0, CAST({capital} AS DOUBLE)) AS pnl_pct FROM ({c}) WHERE {keep}"
+    )
+
+
+def _tiered(inner: str) -> str:
+    return (
+        "SELECT account, tier, CAST(dense_rank() OVER (PARTITION BY tier ORDER BY pnl_pct DESC) AS INTEGER) AS rank, "
+        "volume, trades, liquidations, pnl, pnl_pct FROM ("
+        "SELECT *, CASE WHEN volume > 250000 THEN 'gold' WHEN volume > 50000 THEN 'silver' ELSE 'bronze' END AS tier "
+        f"FROM ({inner}))"
+    )
+
+
+_S, _E = utc_midnight(DEFAULT_WINDOW[0]), utc_midnight(DEFAULT_WINDOW[1])
+_WB0, _WB1 = _window_block(_S, _E, False), _window_block(_S, _E, True)
+_MAX_HEADER = "(SELECT max(block) FROM block_headers)"
+
+MARGIN_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT id, CAST({b} AS BIGINT) AS block, block AS version_block, account, market, asset, margin, deposits, withdrawals FROM ({_margin_at(str(b))})"
+    for b in DEFAULT_SNAPSHOT_BLOCKS
+)
+
+TRADER_STATS_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT id, CAST({b} AS BIGINT) AS block, block AS version_block, account, total_trades, liquidations, total_volume, "
+    f"cross_margin_volume, fees_paid, pnl, pnl_with_fees_paid FROM ({_stats_at(str(b))})"
+    for b in DEFAULT_SNAPSHOT_BLOCKS
+)
+
+ACCOUNT_MARGIN_TOTALS_SQL = _margin_sums(str(DEFAULT_B1))
+
+MARGIN_ONLY_LEADERBOARD_SQL = f"""
+WITH m0 AS ({_margin_sums(str(DEFAULT_B0))}), m1 AS ({_margin_sums(str(DEFAULT_B1))}),
+x AS (
+  SELECT m0.account,
+         (coalesce(m1.margin, {ZERO}) - m0.margin) - (coalesce(m1.deposits, {ZERO}) - m0.deposits)
+           + (coalesce(m1.withdrawals, {ZERO}) - m0.withdrawals) AS pnl,
+         m0.margin + (coalesce(m1.deposits, {ZERO}) - m0.deposits) AS capital
+  FROM m0 LEFT JOIN m1 ON m0.account = m1.account
+)
+SELECT account, pnl, CAST(pnl AS DOUBLE) / greatest(500.0, CAST(capital AS DOUBLE)) AS pnl_pct FROM x
+"""
+
+TIERED_LEADERBOARD_SQL = _tiered(_scored_sql(_WB0, _WB1, f"{_d('total_trades', '0')} > 0", _d("total_volume")))
+
+QUEST_ELIGIBILITY_SQL = _scored_sql(str(DEFAULT_B0), _MAX_HEADER, f"{_d('total_volume')} >= 99", _d("total_volume"))
+
+
+def _cross_margin_sql(b0: str, b1: str, s: int, e: int) -> str:
+    c = _competition_sql(b0, b1, mode="strict", free_margin=True)
+    flows = f"""
+      SELECT o.owner AS account,
+             sum(greatest(coalesce(t.size, {ZERO}), {ZERO})) AS dep, sum(greatest(-coalesce(t.size, {ZERO}), {ZERO})) AS wd
+      FROM ({TYPED_TRANSFERS}) t JOIN ({OWNERS}) o ON o.sub_account = t.abstract_account
+      WHERE t.abstract_account IS NOT NULL AND t.timestamp BETWEEN {s} AND {e} GROUP BY o.owner"""
+    pnl = (
+        f"({_d('margin')} + {_d('free_margin')} - coalesce(fl.dep, {ZERO}) + coalesce(fl.wd, {ZERO}) + {_d('upnl')} + {_d('funding')})"
+    )
+    capital = (
+        f"(coalesce(margin0, {ZERO}) + coalesce(free_margin0, {ZERO}) + coalesce(upnl0, {ZERO}) + coalesce(funding0, {ZERO})"
+        f" + coalesce(fl.dep, {ZERO}))"
+    )
+    inner = (
+        f"SELECT c.account, {_d('cross_margin_volume')} AS volume, {_d('total_trades', '0')} AS trades, "
+        f"{_d('liquidations', '0')} AS liquidations, {pnl} AS pnl, "
+        f"CAST({pnl} AS DOUBLE) / greatest(500.0, CAST({capital} AS DOUBLE)) AS pnl_pct "
+        f"FROM ({c}) c LEFT JOIN ({flows}) fl ON fl.account = c.account WHERE {_d('cross_margin_volume')} >= 250"
+    )
+    return _tiered(inner)
+
+
+CROSS_MARGIN_LEADERBOARD_SQL = _cross_margin_sql(_WB0, _WB1, _S, _E)
+
+
+def _quest_cross_margin_sql(b0: str, b1: str) -> str:
+    sides = []
+    for side, b in ((0, b0), (1, b1)):
+        sides.append(
+            f"q{side} AS (SELECT m.account, m.margin, m.deposits, m.withdrawals, s.total_trades, s.liquidations, s.total_volume, "
+            f"s.cross_margin_volume FROM ({_margin_sums(b, 'fallback')}) m JOIN ({_stats_sums(b, 'fallback')}) s ON s.account = m.account)"
+        )
+    cols = ("margin", "deposits", "withdrawals", "total_trades", "liquidations", "total_volume", "cross_margin_volume")
+    sel = ", ".join(f"q0.{c} AS {c}0, q1.{c} AS {c}1" for c in cols)
+    x = f"WITH {', '.join(sides)}, a AS (SELECT account FROM q0 UNION SELECT account FROM q1) SELECT a.account, {sel} FROM a LEFT JOIN q0 ON q0.account = a.account LEFT JOIN q1 ON q1.account = a.account"
+    pnl = f"({_d('margin')} - {_d('deposits')} + {_d('withdrawals')})"
+    capital = f"(coalesce(margin0, {ZERO}) + {_d('deposits')})"
+    return (
+        f"SELECT account, {_d('total_volume')} AS volume, {_d('total_trades', '0')} AS trades, {_d('liquidations', '0')} AS liquidations, "
+        f"{pnl} AS pnl, CAST({pnl} AS DOUBLE) / greatest(500.0, CAST({capital} AS DOUBLE)) AS pnl_pct, "
+        f"{_d('cross_margin_volume')} AS cross_margin_volume FROM ({x}) WHERE {_d('cross_margin_volume')} >= 99"
+    )
+
+
+QUEST_CROSS_MARGIN_SQL = _quest_cross_margin_sql(str(DEFAULT_B0), _MAX_HEADER)
+
+OWNER_TRANSFER_FLOWS_SQL = f"""
+SELECT o.owner, sum(greatest(coalesce(t.size, {ZERO}), {ZERO})) AS deposits,
+       sum(greatest(-coalesce(t.size, {ZERO}), {ZERO})) AS withdrawals,
+       sum(greatest(coalesce(t.size, {ZERO}), {ZERO})) - sum(greatest(-coalesce(t.size, {ZERO}), {ZERO})) AS net
+FROM ({TYPED_TRANSFERS}) t JOIN ({OWNERS}) o ON o.sub_account = t.abstract_account
+WHERE t.abstract_account IS NOT NULL AND t.timestamp BETWEEN {_S} AND {_E}
+GROUP BY o.owner
+"""
+
+OPEN_POSITION_PNL_SQL = f"""
+SELECT block, lower(account) AS account, count(*) AS positions, sum({amt0('profit_loss')}) AS upnl,
+       sum({amt0('accrued_funding')}) AS funding
+FROM position_details GROUP BY block, lower(account)
+"""
+
+ACTIVE_FREE_MARGIN_SQL = f"""
+WITH s0 AS ({_stats_sums(str(DEFAULT_B0), 'strict')}), s1 AS ({_stats_sums(str(DEFAULT_B1), 'strict')}),
+a AS (SELECT account FROM s0 UNION SELECT account FROM s1),
+active AS (
+  SELECT a.account FROM a LEFT JOIN s0 ON s0.account = a.account LEFT JOIN s1 ON s1.account = a.account
+  WHERE coalesce(s1.cross_margin_volume, {ZERO}) - coalesce(s0.cross_margin_volume, {ZERO}) >= 250
+),
+f0 AS ({_free_margin_sums(str(DEFAULT_B0))}), f1 AS ({_free_margin_sums(str(DEFAULT_B1))})
+SELECT active.account AS owner, CAST({DEFAULT_B0} AS BIGINT) AS block, coalesce(f0.free_margin, {ZERO}) AS free_margin
+FROM active LEFT JOIN f0 ON f0.account = active.account
+UNION ALL
+SELECT active.account, CAST({DEFAULT_B1} AS BIGINT), coalesce(f1.free_margin, {ZERO})
+FROM active LEFT JOIN f1 ON f1.account = active.account
+"""
+
+SUB_ACCOUNT_OWNERS_SQL = f"""
+WITH o AS ({OWNERS})
+SELECT sub_account, owner, (SELECT count(*) FROM o o2 WHERE o2.owner = o.owner) AS sub_accounts FROM o
+"""

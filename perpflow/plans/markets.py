@@ -17,6 +17,8 @@ from perpflow.session import run_folder
 from perpflow.sources import store
 from perpflow.sources.sinks import write_csv
 from perpflow.sources.tables import read_landed
+from perpflow.plans.sql_parts import ASSET_DEBTS, SUMMARY_ENTRIES, TYPED_TRADES, TYPED_TRANSFERS, ZERO, amt, lbl
+from perpflow.sources.specs import FEE_RATE_FIELDS, MARKET_FIELDS, SETTING_FIELDS
 
 DEBT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("block", T.LongType()),
@@ -149,7 +151,9 @@ def debt_assets(summaries: DataFrame) -> list[str]:
 def market_debt_wide(summaries: DataFrame, assets: list[str] | None = None) -> DataFrame:
     """One row per summary block with one debt column per asset (charts and spreadsheets)."""
     assets = debt_assets(summaries) if assets is None else assets
-    return pivot_markets(asset_debts(summaries), ["block", "timestamp"], "asset", "market_debt", assets)
+    wide = pivot_markets(asset_debts(summaries).drop("timestamp"), ["block"], "asset", "market_debt", assets)
+    # Every summary block gets a row, also one whose entries are all empty or invalid.
+    return summaries.select("block", "timestamp").join(wide, "block", "left")
 
 
 def market_debt_long(summaries: DataFrame) -> DataFrame:
@@ -231,3 +235,86 @@ def run_market_debt_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB, plain form: correlated sums per snapshot, explicit grids).
+
+
+
+def _debt_grid_sql(lo: str, hi: str, step: int) -> str:
+    return f"""
+WITH r AS (SELECT {lo} AS lo, {hi} AS hi),
+g AS (SELECT r.lo + i * {step} AS c FROM r, (SELECT unnest(range(0, CAST((SELECT (hi - lo) // {step} FROM r) AS BIGINT))) AS i)),
+ch AS (
+  SELECT c, (SELECT max(block) FROM market_summaries s WHERE s.block > g.c - {step} AND s.block <= g.c) AS sb FROM g
+)
+SELECT CAST(ch.c AS VARCHAR) || '-' || d.asset AS id, CAST(ch.c AS BIGINT) AS block, d.timestamp, d.asset, d.market_debt
+FROM ch JOIN ({ASSET_DEBTS}) d ON d.block = ch.sb
+"""
+
+
+MARKET_DEBT_HISTORY_SQL = _debt_grid_sql("(SELECT min(block) FROM market_summaries)", "(SELECT max(block) FROM market_summaries)", REFRESH_STEP)
+MARKET_DEBT_BACKFILL_SQL = _debt_grid_sql(str(BACKFILL_LO), "(SELECT max(block) FROM market_summaries)", BACKFILL_STEP)
+
+PENDING_CHECKPOINTS_SQL = f"""
+WITH r AS (SELECT {BACKFILL_LO} AS lo, (SELECT max(block) FROM market_summaries) AS hi)
+SELECT CAST(r.lo + i * {BACKFILL_STEP} AS BIGINT) AS block
+FROM r, (SELECT unnest(range(0, CAST((SELECT (hi - lo) // {BACKFILL_STEP} FROM r) AS BIGINT))) AS i)
+WHERE r.lo + i * {BACKFILL_STEP} NOT IN (SELECT block FROM ({MARKET_DEBT_BACKFILL_SQL}))
+"""
+
+FLATTENED_SUMMARIES_SQL = f"""
+SELECT block, timestamp, CAST(position AS INTEGER) AS position, lower(m.market) AS market, {lbl('m.asset')} AS asset,
+       {lbl('m.key')} AS key,
+       {', '.join(f"{amt('m.' + f)} AS {f}" for f in MARKET_FIELDS)},
+       {', '.join(f"{amt('m.fee_rates.' + f)} AS {f}" for f in FEE_RATE_FIELDS)},
+       {', '.join(f"{amt('m.settings.' + f)} AS {f}" for f in SETTING_FIELDS)}
+FROM ({SUMMARY_ENTRIES})
+"""
+
+MARKET_PNL_SQL = f"""
+WITH top AS (SELECT asset, market_debt FROM ({ASSET_DEBTS}) WHERE block = (SELECT max(block) FROM market_summaries)),
+f AS (SELECT asset, sum(coalesce(fees_paid, {ZERO})) AS fees_paid FROM ({TYPED_TRADES}) GROUP BY asset),
+n AS (SELECT asset, sum(coalesce(size, {ZERO})) AS net_transfers FROM ({TYPED_TRANSFERS}) GROUP BY asset),
+j AS (
+  SELECT top.asset, top.market_debt, n.net_transfers, f.fees_paid, top.market_debt - n.net_transfers - f.fees_paid AS net
+  FROM top JOIN n ON n.asset = top.asset JOIN f ON f.asset = top.asset
+)
+SELECT asset, market_debt, net_transfers, fees_paid, CAST(round_even(net, 2) AS DECIMAL(38,2)) AS net_pnl FROM j
+UNION ALL
+SELECT NULL, sum(market_debt), sum(net_transfers), sum(fees_paid), CAST(round_even(sum(net), 2) AS DECIMAL(38,2)) FROM j
+"""
+
+MARKET_PNL_TREND_SQL = f"""
+WITH p AS ({ASSET_DEBTS}), tr AS ({TYPED_TRANSFERS}), td AS ({TYPED_TRADES}),
+x AS (
+  SELECT p.block, p.timestamp, p.asset, p.market_debt,
+         coalesce((SELECT sum(coalesce(size, {ZERO})) FROM tr WHERE tr.asset = p.asset AND tr.timestamp <= p.timestamp), {ZERO}) AS net_transfers,
+         coalesce((SELECT sum(coalesce(fees_paid, {ZERO})) FROM td WHERE td.asset = p.asset AND td.timestamp <= p.timestamp), {ZERO}) AS fees_paid
+  FROM p
+)
+SELECT block, timestamp, asset, market_debt, net_transfers, fees_paid, market_debt - net_transfers - fees_paid AS net_pnl,
+       -(market_debt - net_transfers - fees_paid) AS staker_pnl
+FROM x
+"""
+
+MARKET_FEE_SHARE_SQL = f"""
+WITH f AS (SELECT asset, sum(coalesce(fees_paid, {ZERO})) AS fees_paid FROM ({TYPED_TRADES}) WHERE asset IS NOT NULL GROUP BY asset)
+SELECT asset, fees_paid,
+       CASE WHEN (SELECT sum(fees_paid) FROM f) <> 0 THEN CAST(fees_paid AS DOUBLE) / CAST((SELECT sum(fees_paid) FROM f) AS DOUBLE) END AS share
+FROM f
+"""
+
+MARKET_FLOW_TOTALS_SQL = f"""
+WITH n AS (SELECT asset, count(*) AS transfers, sum(coalesce(size, {ZERO})) AS net_transfers FROM ({TYPED_TRANSFERS}) WHERE asset IS NOT NULL GROUP BY asset),
+f AS (SELECT asset, count(*) AS trades, sum(coalesce(fees_paid, {ZERO})) AS fees_paid FROM ({TYPED_TRADES}) WHERE asset IS NOT NULL GROUP BY asset)
+SELECT coalesce(n.asset, f.asset) AS asset, coalesce(n.transfers, 0) AS transfers, coalesce(n.net_transfers, {ZERO}) AS net_transfers,
+       coalesce(f.trades, 0) AS trades, coalesce(f.fees_paid, {ZERO}) AS fees_paid
+FROM n FULL OUTER JOIN f ON n.asset = f.asset
+"""
+
+MARKET_DEBT_LONG_SQL = f"""
+WITH d AS ({ASSET_DEBTS}), a AS (SELECT DISTINCT asset FROM d)
+SELECT s.block, s.timestamp, a.asset, d.market_debt
+FROM market_summaries s CROSS JOIN a LEFT JOIN d ON d.block = s.block AND d.asset = a.asset
+"""

@@ -13,6 +13,7 @@ from perpflow.session import run_folder
 from perpflow.sources import store
 from perpflow.sources.specs import ENTITY_SPECS, MARGIN_ACCOUNTS
 from perpflow.sources.tables import read_landed
+from perpflow.plans.sql_parts import TYPED_TRADES, ZERO, amt, day, lbl
 
 # perp_orders keeps its market key as raw text, so it is not checked.
 UNCHECKED = {("perp_orders", "market_key")}
@@ -176,3 +177,58 @@ def run_latest_smart_margin_trades(spark: SparkSession, source_dir: str, n: int
 
 
 
+
+
+# Reference SQL (DuckDB).
+
+
+
+def _bad_sql(c: str, wire: str) -> str:
+    if wire == "amount":
+        return f"{c} IS NOT NULL AND NOT regexp_full_match({c}, '-?[0-9]{{1,38}}')"
+    return f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, '0x([0-9a-fA-F]{{2}})*') OR try(decode(unhex(substr({c}, 3)))) IS NULL)"
+
+
+DECODE_ERRORS_SQL = " UNION ".join(
+    f"SELECT '{t}' AS table_name, id AS row_key, '{c}' AS column_name, {c} AS value FROM {t} WHERE {_bad_sql(c, w)}"
+    for t in QUARANTINE_TABLES for c, w in _checked_columns(t)
+)
+
+KEY_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, (SELECT count(DISTINCT id) FROM {t}) AS id_count, "
+    f"(SELECT count(*) FROM (SELECT id FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS repeated_ids, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS exact_copies"
+    for t in AUDITED_TABLES
+)
+
+_OLD_TRADES = TYPED_TRADES.replace(
+    "FROM (SELECT * FROM trades QUALIFY",
+    f"FROM (SELECT * FROM trades WHERE landed_at <= TIMESTAMPTZ '{DEFAULT_RECONCILE_CUTOFF}' QUALIFY",
+)
+
+TRADE_LOAD_RECONCILIATION_SQL = f"""
+WITH o AS ({_OLD_TRADES}), n AS ({TYPED_TRADES})
+SELECT coalesce(n.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'new_only' WHEN n.id IS NULL THEN 'old_only' ELSE 'both' END AS side,
+       o.fees_paid AS old_fees_paid, n.fees_paid AS new_fees_paid,
+       CASE WHEN o.id IS NOT NULL AND n.id IS NOT NULL THEN n.fees_paid - o.fees_paid END AS fee_diff
+FROM o FULL OUTER JOIN n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.fees_paid IS DISTINCT FROM n.fees_paid
+"""
+
+TRACKING_CODE_COUNTS_SQL = f"""
+SELECT tracking_code, count(*) AS trades FROM ({TYPED_TRADES}) WHERE tracking_code IS NOT NULL GROUP BY tracking_code
+"""
+
+TRACKING_CODE_DAILY_SQL = f"""
+WITH t AS (SELECT * FROM ({TYPED_TRADES}) WHERE tracking_code IS NOT NULL)
+SELECT day, tracking_code, count(*) AS trades, coalesce(sum(fees_paid), {ZERO}) AS fees_paid,
+       coalesce(sum(abs(CAST(size AS DOUBLE) * CAST(price AS DOUBLE))), 0.0) AS volume,
+       (SELECT coalesce(sum(fees_paid), {ZERO}) FROM t t2 WHERE t2.day = t.day) AS daily_fees
+FROM t GROUP BY day, tracking_code
+"""
+
+LATEST_SMART_MARGIN_TRADES_SQL = f"""
+SELECT id, account, timestamp, asset, size, price, fees_paid, order_type FROM ({TYPED_TRADES})
+WHERE account_type = 'smart_margin' ORDER BY timestamp DESC, id ASC LIMIT 1000
+"""

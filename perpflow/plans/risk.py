@@ -9,6 +9,7 @@ from perpflow.operators.reshape import market_entries
 from perpflow.functions.decode import amount, label
 from perpflow.plans.common import position_details
 from perpflow.sources.tables import read_landed
+from perpflow.plans.sql_parts import SUMMARY_ENTRIES, amt, lbl
 
 # The grid: k = -500..500 basis points around the estimate (1,001 prices, +-5%).
 GRID_BP = 500
@@ -76,3 +77,39 @@ def run_liquidation_prices(spark: SparkSession, source_dir: str, block: int | No
         block = details.agg(F.max("block")).first()[0]
     settings = market_settings(read_landed(spark, source_dir, "market_summaries"))
     return liquidation_prices(details, settings, int(block))
+
+
+# Reference SQL (DuckDB, plain form: the 1,001-price grid as rows).
+
+
+_SETTINGS = ("min_keeper_fee", "max_keeper_fee", "liquidation_fee_ratio", "liquidation_buffer_ratio", "skew_scale", "liquidation_premium_multiplier")
+
+LIQUIDATION_PRICES_SQL = f"""
+WITH pd AS (
+  SELECT block, lower(account) AS account, {lbl('market_key')} AS market_key,
+         CAST({amt('margin')} AS DOUBLE) AS margin, CAST({amt('accrued_funding')} AS DOUBLE) AS accrued_funding,
+         CAST({amt('last_price')} AS DOUBLE) AS last_price, CAST({amt('size')} AS DOUBLE) AS size,
+         CAST({amt('liquidation_price')} AS DOUBLE) AS est
+  FROM position_details WHERE block = (SELECT max(block) FROM position_details)
+),
+st AS (
+  SELECT {lbl('m.key')} AS market_key, {', '.join(f"CAST({amt('m.settings.' + f)} AS DOUBLE) AS {f}" for f in _SETTINGS)}
+  FROM ({SUMMARY_ENTRIES}) WHERE block = (SELECT max(block) FROM market_summaries) AND {lbl('m.key')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {lbl('m.key')} ORDER BY position DESC) = 1
+),
+pos AS (
+  SELECT pd.*, {', '.join('st.' + f for f in _SETTINGS)} FROM pd JOIN st ON st.market_key = pd.market_key
+  WHERE pd.size <> 0 AND pd.margin IS NOT NULL AND pd.accrued_funding IS NOT NULL AND pd.last_price IS NOT NULL
+    AND pd.est IS NOT NULL AND {' AND '.join(f'st.{f} IS NOT NULL' for f in _SETTINGS)}
+),
+g AS (SELECT pos.*, (1.0 + k / 10000.0) * est AS p FROM pos, range(-500, 501) t(k)),
+r AS (
+  SELECT *, margin + accrued_funding + (p - last_price) * size - size * size / skew_scale * p * liquidation_premium_multiplier
+            - least(greatest(p * abs(size) * liquidation_fee_ratio, min_keeper_fee), max_keeper_fee)
+            - p * abs(size) * liquidation_buffer_ratio AS remaining
+  FROM g
+)
+SELECT block, account, market_key, any_value(est) AS estimate,
+       CASE WHEN any_value(size) > 0 THEN max(p) FILTER (WHERE remaining < 0) ELSE min(p) FILTER (WHERE remaining < 0) END AS liquidation_price
+FROM r GROUP BY block, account, market_key
+"""

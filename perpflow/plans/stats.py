@@ -17,6 +17,7 @@ from perpflow.session import run_folder
 from perpflow.sources.sinks import write_json_records
 from perpflow.sources.tables import read_landed
 from perpflow.functions.decode import address
+from perpflow.plans.sql_parts import TYPED_ORDERS, TYPED_TRADES, ZERO, day, day_epoch, lbl, amt
 
 REPORT_COLUMNS = [
     "report", "timestamp", "day", "volume", "trades", "fees_paid", "cumulative_trades", "unique_traders", "cumulative_traders",
@@ -176,3 +177,80 @@ __all__ = [
     "daily_activity", "daily_stats_v2", "daily_stats_v3", "daily_stats_notional", "daily_volume_since",
     "trailing_volume", "approx_daily_unique_traders", "stats_report", "day_start",
 ]
+
+
+# Reference SQL (DuckDB, plain form: correlated running totals).
+
+
+DAILY_TRADE_STATS_SQL = f"""
+WITH t AS ({TYPED_TRADES}),
+d AS (
+  SELECT day, coalesce(sum(abs(CAST(size AS DOUBLE) * CAST(price AS DOUBLE))), 0.0) AS volume, count(*) AS trades,
+         coalesce(sum(fees_paid), {ZERO}) AS fees_paid, count(DISTINCT account) AS unique_traders
+  FROM t GROUP BY day
+)
+SELECT {day_epoch('d.day')} AS timestamp, d.day, d.volume, d.trades, d.fees_paid,
+       (SELECT sum(trades) FROM d d2 WHERE d2.day <= d.day) AS cumulative_trades,
+       d.unique_traders,
+       (SELECT count(DISTINCT account) FROM t WHERE t.day <= d.day) AS cumulative_traders
+FROM d
+"""
+
+DAILY_SETTLED_ORDER_STATS_SQL = f"""
+WITH t AS (SELECT * FROM ({TYPED_ORDERS}) WHERE status = 'Filled'),
+d AS (
+  SELECT day, coalesce(sum(abs(CAST(size AS DOUBLE) * CAST(target_price AS DOUBLE))), 0.0) AS volume, count(*) AS trades,
+         count(DISTINCT account) AS unique_traders
+  FROM t GROUP BY day
+)
+SELECT {day_epoch('d.day')} AS timestamp, d.day, d.volume, d.trades,
+       (SELECT sum(trades) FROM d d2 WHERE d2.day <= d.day) AS cumulative_trades,
+       d.unique_traders,
+       (SELECT count(DISTINCT account) FROM t WHERE t.day <= d.day) AS cumulative_traders
+FROM d
+"""
+
+DAILY_NOTIONAL_STATS_SQL = f"""
+WITH t AS ({TYPED_TRADES}),
+pm AS (
+  SELECT day, asset,
+         sum(CASE WHEN size > 0 THEN CAST(size AS DOUBLE) * CAST(price AS DOUBLE) END) AS long_notional,
+         sum(CASE WHEN size < 0 THEN abs(CAST(size AS DOUBLE) * CAST(price AS DOUBLE)) END) AS short_notional,
+         count(*) AS trades, count(DISTINCT account) AS traders
+  FROM t GROUP BY day, asset
+),
+d AS (
+  SELECT day, coalesce(sum(long_notional), 0.0) AS long_notional, coalesce(sum(short_notional), 0.0) AS short_notional,
+         sum(trades) AS trades, sum(traders) AS traders
+  FROM pm GROUP BY day
+)
+SELECT {day_epoch('day')} AS timestamp, day, long_notional, short_notional, long_notional + short_notional AS volume,
+       trades, traders,
+       (SELECT sum(trades) FROM d d2 WHERE d2.day <= d.day) AS cumulative_trades,
+       (SELECT sum(traders) FROM d d2 WHERE d2.day <= d.day) AS cumulative_traders
+FROM d
+"""
+
+DAILY_VOLUME_SQL = f"""
+SELECT day, count(*) AS trades, coalesce(sum(abs(CAST(size AS DOUBLE) * CAST(price AS DOUBLE))), 0.0) AS volume
+FROM ({TYPED_TRADES}) GROUP BY day
+"""
+
+TRAILING_VOLUME_SQL = f"""
+WITH d AS (
+  SELECT day, coalesce(sum(abs(CAST(size AS DOUBLE) * CAST(price AS DOUBLE))), 0.0) AS volume FROM ({TYPED_TRADES}) GROUP BY day
+)
+SELECT day, volume,
+       CASE WHEN (SELECT count(*) FROM d d2 WHERE d2.day <= d.day) >= 7
+            THEN (SELECT sum(volume) FROM d d2 WHERE d2.day <= d.day
+                  AND (SELECT count(*) FROM d d3 WHERE d3.day > d2.day AND d3.day <= d.day) < 7) END AS trailing_volume_7
+FROM d
+"""
+
+STATS_REPORT_SQL = f"""
+SELECT 'v3' AS report, timestamp, day, volume, trades, CAST(NULL AS DECIMAL(38,18)) AS fees_paid, cumulative_trades,
+       unique_traders, cumulative_traders FROM ({DAILY_SETTLED_ORDER_STATS_SQL})
+UNION ALL
+SELECT 'v2' AS report, timestamp, day, volume, trades, fees_paid, cumulative_trades, unique_traders, cumulative_traders
+FROM ({DAILY_TRADE_STATS_SQL})
+"""

@@ -18,6 +18,10 @@ from perpflow.sources import store
 from perpflow.sources.specs import ENTITY_SPECS, EntitySpec, decode_entity
 from perpflow.sources.tables import read_landed
 from perpflow.functions.measures import day_of
+from perpflow.plans.sql_parts import (
+    TYPED_FUNDING, TYPED_ORDERS, TYPED_POSITIONS, TYPED_STATS, TYPED_TRADES, TYPED_TRANSFERS,
+)
+from perpflow.plans.markets import MARKET_DEBT_HISTORY_SQL
 
 EVENT_TABLES = ("trades", "transfers", "perp_orders", "funding_rates")
 RELOAD_TABLES = ("positions", "trader_stats")
@@ -228,3 +232,29 @@ __all__ = [
     "warehouse_backfill",
     "warehouse_refresh",
 ]
+
+
+# Reference SQL (DuckDB): with no stored rows every load equals one decoded row per key.
+
+
+BACKFILL_TRADES_SQL = TYPED_TRADES
+REFRESH_TRANSFERS_SQL = TYPED_TRANSFERS
+REFRESH_ORDERS_SQL = TYPED_ORDERS
+REFRESH_FUNDING_SQL = TYPED_FUNDING
+RELOAD_POSITIONS_SQL = TYPED_POSITIONS
+RELOAD_STATS_SQL = TYPED_STATS
+
+WAREHOUSE_BACKFILL_SQL = f"""
+SELECT 'trades' AS table_name, count(*) AS row_count, count(DISTINCT id) AS key_count, max(timestamp) AS max_timestamp FROM ({TYPED_TRADES})
+UNION ALL SELECT 'transfers', count(*), count(DISTINCT id), max(timestamp) FROM ({TYPED_TRANSFERS})
+UNION ALL SELECT 'perp_orders', count(*), count(DISTINCT id), max(timestamp) FROM ({TYPED_ORDERS})
+UNION ALL SELECT 'funding_rates', count(*), count(DISTINCT id), max(timestamp) FROM ({TYPED_FUNDING})
+UNION ALL SELECT 'positions', count(*), count(DISTINCT id), max(timestamp) FROM ({TYPED_POSITIONS})
+UNION ALL SELECT 'stats', count(*), count(DISTINCT id), CAST(NULL AS BIGINT) FROM ({TYPED_STATS})
+"""
+
+
+WAREHOUSE_REFRESH_SQL = f"""
+{WAREHOUSE_BACKFILL_SQL}
+UNION ALL SELECT 'market_debt', count(*), count(DISTINCT (block, asset)), max(timestamp) FROM ({MARKET_DEBT_HISTORY_SQL})
+"""
