@@ -29,16 +29,26 @@ def as_timestamp(value) -> dt.datetime | None:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
 
 
-def latest_typed(raw: DataFrame, spec: EntitySpec, keep_lineage: bool = False) -> DataFrame:
-    """Decodes landed rows and keeps one row per key: the greatest version order."""
+def latest_typed(raw: DataFrame, spec: EntitySpec, keep_lineage: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Decodes landed rows and keeps one row per key: the greatest version order.
+
+    ``columns`` limits the typed columns: only those, the key and the version
+    order are read and carried through the deduplication, so the scan prunes
+    every other column.
+    """
+    wanted = spec.typed_columns() if columns is None else [c for c in spec.typed_columns() if c in columns or c == spec.key]
+    needed = set(wanted) | set(spec.order) | {spec.key} | (set(spec.lineage) if keep_lineage else set())
+    if "day" in needed:
+        needed.add("timestamp")
     typed = decode_entity(raw, spec, keep_lineage=True)
+    typed = typed.select(*[c for c in typed.columns if c in needed])
     one = latest_per_key(typed, spec.key, spec.order)
-    cols = spec.typed_columns() + (list(spec.lineage) if keep_lineage else [])
+    cols = wanted + (list(spec.lineage) if keep_lineage else [])
     return one.select(*cols)
 
 
 def typed_table(
-    spark: SparkSession, source_dir: str, name: str, landed_until=None, keep_lineage: bool = False
+    spark: SparkSession, source_dir: str, name: str, landed_until=None, keep_lineage: bool = False, columns: list[str] | None = None
 ) -> DataFrame:
     """The typed table a backfill of rows landed at or before ``landed_until`` holds."""
     spec = ENTITY_SPECS[name]
@@ -46,22 +56,22 @@ def typed_table(
     cutoff = as_timestamp(landed_until)
     if cutoff is not None and "landed_at" in raw.columns:
         raw = raw.where(F.col("landed_at") <= F.lit(cutoff))
-    return latest_typed(raw, spec, keep_lineage=keep_lineage)
+    return latest_typed(raw, spec, keep_lineage=keep_lineage, columns=columns)
 
 
-def trades(spark: SparkSession, source_dir: str) -> DataFrame:
+def trades(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One decoded row per trade id (latest landing wins)."""
-    return typed_table(spark, source_dir, "trades")
+    return typed_table(spark, source_dir, "trades", columns=columns)
 
 
-def transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+def transfers(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One decoded row per transfer id (latest landing wins)."""
-    return typed_table(spark, source_dir, "transfers")
+    return typed_table(spark, source_dir, "transfers", columns=columns)
 
 
-def latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_orders(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Each order's newest version by (timestamp, landed_at)."""
-    return typed_table(spark, source_dir, "perp_orders")
+    return typed_table(spark, source_dir, "perp_orders", columns=columns)
 
 
 def margin_versions(spark: SparkSession, source_dir: str) -> DataFrame:

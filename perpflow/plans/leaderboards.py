@@ -31,7 +31,7 @@ from perpflow.plans.common import (
     utc_midnight,
 )
 from perpflow.session import run_folder
-from perpflow.sources.sinks import write_csv, write_json_records
+from perpflow.sources.sinks import publish_csv, publish_json
 from perpflow.sources.tables import read_landed
 from perpflow.plans.sql_parts import MARGIN_ORDER as _MO, MARGIN_VERSIONS, OWNERS, STATS_ORDER as _SO, STATS_VERSIONS, TYPED_TRANSFERS, ZERO, amt0
 
@@ -401,8 +401,7 @@ def run_leaderboard_tiered(
 ) -> DataFrame:
     b0, b1, _, _ = _window(spark, source_dir, start, end)
     out = leaderboard_tiered(margin_versions(spark, source_dir), stats_versions(spark, source_dir), position_details(spark, source_dir), b0, b1)
-    write_json_records(out.orderBy(F.col("tier").desc(), "rank", "account"), f"{run_folder(spark, 'leaderboard_tiered')}/ranking")
-    return out
+    return publish_json(out.orderBy(F.col("tier").desc(), "rank", "account"), f"{run_folder(spark, 'leaderboard_tiered')}/ranking")
 
 
 def run_leaderboard_cross_margin(
@@ -414,18 +413,16 @@ def run_leaderboard_cross_margin(
         stats_versions(spark, source_dir),
         position_details(spark, source_dir),
         sub_account_rows(spark, source_dir),
-        transfers(spark, source_dir),
+        transfers(spark, source_dir, ["abstract_account", "timestamp", "size"]),
         b0, b1, s, e,
     )
-    write_json_records(out.orderBy(F.col("tier").desc(), "rank", "account"), f"{run_folder(spark, 'leaderboard_cross_margin')}/ranking")
-    return out
+    return publish_json(out.orderBy(F.col("tier").desc(), "rank", "account"), f"{run_folder(spark, 'leaderboard_cross_margin')}/ranking")
 
 
 def run_quest_eligibility(spark: SparkSession, source_dir: str, b0: int = DEFAULT_B0, b1: int | None = None) -> DataFrame:
     b1 = _max_header_block(spark, source_dir) if b1 is None else b1
     out = quest_eligibility(margin_versions(spark, source_dir), stats_versions(spark, source_dir), position_details(spark, source_dir), b0, b1)
-    write_csv(out, f"{run_folder(spark, 'quest_eligibility')}/eligible")
-    return out
+    return publish_csv(out, f"{run_folder(spark, 'quest_eligibility')}/eligible")
 
 
 def run_quest_cross_margin(
@@ -433,15 +430,14 @@ def run_quest_cross_margin(
 ) -> DataFrame:
     b1 = _max_header_block(spark, source_dir) if b1 is None else b1
     out = quest_cross_margin(margin_versions(spark, source_dir), stats_versions(spark, source_dir), sub_account_rows(spark, source_dir), b0, b1, roster)
-    write_csv(out, f"{run_folder(spark, 'quest_cross_margin')}/roster")
-    return out
+    return publish_csv(out, f"{run_folder(spark, 'quest_cross_margin')}/roster")
 
 
 def run_owner_transfer_flows(
     spark: SparkSession, source_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]
 ) -> DataFrame:
     owners = owner_map(sub_account_rows(spark, source_dir))
-    return owner_transfer_flows(transfers(spark, source_dir), owners, utc_midnight(start), utc_midnight(end))
+    return owner_transfer_flows(transfers(spark, source_dir, ["abstract_account", "timestamp", "size"]), owners, utc_midnight(start), utc_midnight(end))
 
 
 def run_open_position_pnl(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from perpflow.operators.upsert import upsert_by_key
 from perpflow.plans.common import trades, transfers
 from perpflow.session import run_folder
 from perpflow.sources import store
-from perpflow.sources.sinks import write_csv
+from perpflow.sources.sinks import publish_csv
 from perpflow.sources.tables import read_landed
 from perpflow.plans.sql_parts import ASSET_DEBTS, SUMMARY_ENTRIES, TYPED_TRADES, TYPED_TRANSFERS, ZERO, amt, lbl
 from perpflow.sources.specs import FEE_RATE_FIELDS, MARKET_FIELDS, SETTING_FIELDS
@@ -30,6 +30,10 @@ BACKFILL_LO = 72_000_000
 BACKFILL_STEP = 100_000
 
 
+FEE_COLUMNS = ["asset", "timestamp", "fees_paid"]
+FLOW_COLUMNS = ["asset", "timestamp", "size"]
+
+
 def debt_at_checkpoints(summaries: DataFrame, lo: int, hi: int, step: int, stored_blocks: DataFrame | None = None) -> DataFrame:
     """Debt per market at each pending checkpoint of the grid lo + i*step.
 
@@ -207,23 +211,21 @@ def run_pending_checkpoints(spark: SparkSession, source_dir: str, lo: int = BACK
 
 
 def run_market_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = market_pnl(_summaries(spark, source_dir), trades(spark, source_dir), transfers(spark, source_dir))
-    write_csv(out, f"{run_folder(spark, 'market_pnl')}/report")
-    return out
+    out = market_pnl(_summaries(spark, source_dir), trades(spark, source_dir, FEE_COLUMNS), transfers(spark, source_dir, FLOW_COLUMNS))
+    return publish_csv(out, f"{run_folder(spark, 'market_pnl')}/report")
 
 
 def run_market_pnl_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = market_pnl_trend(_summaries(spark, source_dir), trades(spark, source_dir), transfers(spark, source_dir))
-    write_csv(out, f"{run_folder(spark, 'market_pnl_trend')}/trend", single_file=False)
-    return out
+    out = market_pnl_trend(_summaries(spark, source_dir), trades(spark, source_dir, FEE_COLUMNS), transfers(spark, source_dir, FLOW_COLUMNS))
+    return publish_csv(out, f"{run_folder(spark, 'market_pnl_trend')}/trend", single_file=False)
 
 
 def run_market_fee_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return market_fee_share(trades(spark, source_dir)).orderBy(F.col("share").desc_nulls_last(), "asset")
+    return market_fee_share(trades(spark, source_dir, FEE_COLUMNS)).orderBy(F.col("share").desc_nulls_last(), "asset")
 
 
 def run_market_flow_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return market_flow_totals(trades(spark, source_dir), transfers(spark, source_dir))
+    return market_flow_totals(trades(spark, source_dir, FEE_COLUMNS), transfers(spark, source_dir, FLOW_COLUMNS))
 
 
 def run_market_debt_wide(spark: SparkSession, source_dir: str) -> DataFrame:

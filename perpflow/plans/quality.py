@@ -165,15 +165,15 @@ def run_tracking_code_check(spark: SparkSession, source_dir: str, cutoff=DEFAULT
 
 
 def run_tracking_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tracking_code_counts(trades(spark, source_dir)).orderBy(F.col("trades").desc(), "tracking_code")
+    return tracking_code_counts(trades(spark, source_dir, ["tracking_code"])).orderBy(F.col("trades").desc(), "tracking_code")
 
 
 def run_tracking_code_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tracking_code_daily(trades(spark, source_dir))
+    return tracking_code_daily(trades(spark, source_dir, ["day", "tracking_code", "fees_paid", "size", "price"]))
 
 
 def run_latest_smart_margin_trades(spark: SparkSession, source_dir: str, n: int = 1000, account_type: str = "smart_margin") -> DataFrame:
-    return latest_trades(trades(spark, source_dir), n, account_type)
+    return latest_trades(trades(spark, source_dir, ["account", "timestamp", "asset", "size", "price", "fees_paid", "order_type", "account_type"]), n, account_type)
 
 
 

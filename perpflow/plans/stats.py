@@ -14,7 +14,7 @@ from perpflow.functions.measures import SECONDS_PER_DAY, abs_notional, day_of, d
 from perpflow.operators.series import zero, first_seen_counts, running_sum, trailing_rows_sum
 from perpflow.plans.common import latest_orders, trades
 from perpflow.session import run_folder
-from perpflow.sources.sinks import write_json_records
+from perpflow.sources.sinks import publish_json
 from perpflow.sources.tables import read_landed
 from perpflow.functions.decode import address
 from perpflow.plans.sql_parts import TYPED_ORDERS, TYPED_TRADES, ZERO, day, day_epoch, lbl, amt
@@ -24,6 +24,12 @@ REPORT_COLUMNS = [
 ]
 
 
+# Columns each report needs; the deduplication carries only these.
+TRADE_STATS_COLUMNS = ["day", "account", "size", "price", "fees_paid"]
+ORDER_STATS_COLUMNS = ["day", "account", "size", "target_price", "status"]
+NOTIONAL_COLUMNS = ["day", "timestamp", "asset", "account", "size", "price"]
+
+
 def daily_activity(events: DataFrame, account: str, notional_size: str, notional_price: str, fees: str | None) -> DataFrame:
     """Per UTC day: volume, count, fees (optional), unique and cumulative accounts.
 
@@ -134,29 +140,26 @@ def stats_report(v3: DataFrame, v2: DataFrame) -> DataFrame:
 
 
 def run_daily_stats_v2(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = daily_stats_v2(trades(spark, source_dir))
-    write_json_records(out, f"{run_folder(spark, 'daily_stats_v2')}/report")
-    return out
+    out = daily_stats_v2(trades(spark, source_dir, TRADE_STATS_COLUMNS))
+    return publish_json(out, f"{run_folder(spark, 'daily_stats_v2')}/report")
 
 
 def run_daily_stats_v3(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = daily_stats_v3(latest_orders(spark, source_dir))
-    write_json_records(out, f"{run_folder(spark, 'daily_stats_v3')}/report")
-    return out
+    out = daily_stats_v3(latest_orders(spark, source_dir, ORDER_STATS_COLUMNS))
+    return publish_json(out, f"{run_folder(spark, 'daily_stats_v3')}/report")
 
 
 def run_daily_stats_notional(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = daily_stats_notional(trades(spark, source_dir))
-    write_json_records(out, f"{run_folder(spark, 'daily_stats_notional')}/report")
-    return out
+    out = daily_stats_notional(trades(spark, source_dir, NOTIONAL_COLUMNS))
+    return publish_json(out, f"{run_folder(spark, 'daily_stats_notional')}/report")
 
 
 def run_daily_volume_since(spark: SparkSession, source_dir: str, since: int | None = None) -> DataFrame:
-    return daily_volume_since(trades(spark, source_dir), since)
+    return daily_volume_since(trades(spark, source_dir, NOTIONAL_COLUMNS), since)
 
 
 def run_trailing_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trailing_volume(trades(spark, source_dir))
+    return trailing_volume(trades(spark, source_dir, NOTIONAL_COLUMNS))
 
 
 def run_approx_daily_unique_traders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,10 +169,8 @@ def run_approx_daily_unique_traders(spark: SparkSession, source_dir: str) -> Dat
 def run_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scheduled statistics run: the v3 report, then the v2 report, each written as JSON records."""
     folder = run_folder(spark, "stats_report")
-    v3 = daily_stats_v3(latest_orders(spark, source_dir))
-    write_json_records(v3, f"{folder}/v3")
-    v2 = daily_stats_v2(trades(spark, source_dir))
-    write_json_records(v2, f"{folder}/v2")
+    v3 = publish_json(daily_stats_v3(latest_orders(spark, source_dir, ORDER_STATS_COLUMNS)), f"{folder}/v3")
+    v2 = publish_json(daily_stats_v2(trades(spark, source_dir, TRADE_STATS_COLUMNS)), f"{folder}/v2")
     return stats_report(v3, v2)
 
 

@@ -21,3 +21,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").option("header", True).csv(path)
     return path
+
+
+def publish_json(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Writes a report as JSON records and returns it read back with its schema.
+
+    The written records are the result: the plan runs once, and later use
+    of the result reads the files instead of recomputing the lineage.
+    """
+    write_json_records(df, path, single_file)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
+def publish_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Writes a report as CSV with a header and returns it read back with its schema."""
+    write_csv(df, path, single_file)
+    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
