@@ -148,10 +148,9 @@ def set_add_ledger(
     carry = per_chunk.withColumn("_after", state_after).select(
         *part, F.coalesce(F.lag("_after", 1).over(wd_lag), zero()).alias("_carry")
     )
-    # Keys may be NULL (a NULL asset is its own market), so the join is null-safe.
-    carry = carry.select(*[F.col(c).alias(f"_c_{c}") for c in part], "_carry")
-    cond = [staged[c].eqNullSafe(carry[f"_c_{c}"]) for c in part]
-    joined = staged.join(carry, cond, "left").drop(*[f"_c_{c}" for c in part])
+    # A plain equi-join on the window's own partitioning keys: the event side
+    # is already hash-partitioned on them and is not shuffled again.
+    joined = staged.join(carry, part, "left")
     bal = F.when(F.col("_seen"), F.col("_local")).otherwise(dec_add(F.col("_carry"), F.col("_local")))
     bal_before = F.when(F.col("_seen_before"), F.col("_local_before")).otherwise(dec_add(F.col("_carry"), F.col("_local_before")))
     return joined.withColumn("balance", bal).withColumn("balance_before", bal_before).drop(

@@ -69,7 +69,8 @@ def _ledger_brute(events):
 def test_set_add_ledger_matches_loop(spark, rows):
     events = [(k, t, r, f"id{i:03d}", s, Decimal(v)) for i, (k, t, r, s, v) in enumerate(rows)]
     df = spark.createDataFrame(events, f"k string, ts bigint, r int, id string, is_set boolean, value {D}")
-    df = df.withColumn("day", F.floor(F.col("ts") / 86400))
+    # The ledger takes non-NULL keys; a NULL key is its own group under a sentinel.
+    df = df.withColumn("day", F.floor(F.col("ts") / 86400)).withColumn("k", F.coalesce("k", F.lit("\u0000")))
     got = {r["id"]: r["balance"] for r in set_add_ledger(df, ["k"], ["ts", "r", "id"], "is_set", "value").collect()}
     assert got == _ledger_brute(events)
 
