@@ -62,3 +62,9 @@ def label(c) -> Column:
 def address(c) -> Column:
     """Addresses compare case-insensitively, so they are stored lower-cased."""
     return F.lower(_col(c))
+
+
+def encode_label(c) -> Column:
+    """Text to its ``0x`` hex label, right-padded with NUL bytes to 32 bytes (for lookups by name)."""
+    c = _col(c)
+    return F.concat(F.lit("0x"), F.rpad(F.lower(F.hex(F.encode(c, "UTF-8"))), 64, "0"))

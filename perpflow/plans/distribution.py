@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perpflow.functions.decode import amount_or_zero
 from perpflow.functions.measures import dec_add
+from perpflow.operators.relational import grouped_total
 from perpflow.operators.series import zero
 from perpflow.sources.tables import read_landed
 from perpflow.plans.sql_parts import ZERO, amt0
@@ -37,17 +38,8 @@ def token_distribution(allocations: DataFrame, pool: str | None = None) -> DataF
 
 def allocation_totals(distribution: DataFrame) -> DataFrame:
     """Token totals per pool membership plus a grand total (in_pool NULL)."""
-    rolled = distribution.rollup("in_pool").agg(
-        F.count(F.lit(1)).alias("addresses"),
-        F.try_sum("staker_tokens").alias("staker_tokens"),
-        F.try_sum("trader_tokens").alias("trader_tokens"),
-        F.try_sum("tokens").alias("tokens"),
-        F.grouping("in_pool").alias("_total"),
-    )
-    return rolled.select(
-        F.when(F.col("_total") == 1, F.lit(None).cast("boolean")).otherwise(F.col("in_pool")).alias("in_pool"),
-        F.col("addresses").cast("bigint"), "staker_tokens", "trader_tokens", "tokens",
-    )
+    out = grouped_total(distribution, "in_pool", ["staker_tokens", "trader_tokens", "tokens"], count_as="addresses")
+    return out.withColumn("addresses", F.col("addresses").cast("bigint"))
 
 
 def run_token_distribution(spark: SparkSession, source_dir: str, pool: str | None = None) -> DataFrame:

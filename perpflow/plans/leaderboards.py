@@ -20,6 +20,7 @@ from perpflow.functions.measures import dec_add, pnl_return, tier
 from perpflow.operators.asof import latest_block_at_or_before, snapshot_at_blocks
 from perpflow.operators.grid import window_blocks
 from perpflow.operators.series import zero
+from perpflow.operators.relational import filter_time_window, resolve_owner, split_signed_flows
 from perpflow.operators.upsert import append_new_keys
 from perpflow.plans.common import (
     margin_versions,
@@ -134,10 +135,7 @@ def _union(parts: list[DataFrame]) -> DataFrame | None:
 
 def map_accounts(rows: DataFrame, owners: DataFrame, strict: bool) -> DataFrame:
     """Replaces ``account`` by its owner; strict drops unmapped accounts, else they stand for themselves."""
-    m = owners.withColumnRenamed("sub_account", "account")
-    if strict:
-        return rows.join(m, "account").drop("account").withColumnRenamed("owner", "account")
-    return rows.join(m, "account", "left").withColumn("account", F.coalesce("owner", "account")).drop("owner")
+    return resolve_owner(rows, owners, "strict" if strict else "fallback")
 
 
 def combine(rows: DataFrame, b0: int, b1: int, present: Sequence[str] = ()) -> DataFrame:
@@ -247,12 +245,12 @@ def quest_eligibility(margins: DataFrame, stats: DataFrame, details: DataFrame,
 
 def owner_transfer_flows(transfers_df: DataFrame, owners: DataFrame, start_ts: int, end_ts: int) -> DataFrame:
     """Deposits, withdrawals and net size per owner of sub-accounts within [start_ts, end_ts]."""
-    t = transfers_df.where(F.col("abstract_account").isNotNull() & F.col("timestamp").between(start_ts, end_ts))
-    t = t.select(F.col("abstract_account").alias("sub_account"), F.coalesce("size", zero()).alias("size"))
-    mapped = t.join(owners, "sub_account")
-    agg = mapped.groupBy("owner").agg(
-        F.coalesce(F.try_sum(F.greatest(F.col("size"), zero())), zero()).alias("deposits"),
-        F.coalesce(F.try_sum(F.greatest(-F.col("size"), zero())), zero()).alias("withdrawals"),
+    t = filter_time_window(transfers_df.where(F.col("abstract_account").isNotNull()), "timestamp", start_ts, end_ts)
+    t = split_signed_flows(t.select(F.col("abstract_account").alias("sub_account"), "size"))
+    mapped = resolve_owner(t, owners, "strict", col="sub_account")
+    agg = mapped.groupBy(F.col("sub_account").alias("owner")).agg(
+        F.coalesce(F.try_sum("deposits"), zero()).alias("deposits"),
+        F.coalesce(F.try_sum("withdrawals"), zero()).alias("withdrawals"),
     )
     return agg.select("owner", "deposits", "withdrawals", dec_add(F.col("deposits"), -F.col("withdrawals")).alias("net"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from perpflow.functions.measures import dec_add
 from perpflow.operators.grid import checkpoint_grid
 from perpflow.operators.reshape import asset_debts, flatten_market_summaries, pivot_markets, unpivot_markets
+from perpflow.operators.relational import sort_report, with_composite_id
 from perpflow.operators.series import cumulative_asof, zero
 from perpflow.operators.upsert import upsert_by_key
 from perpflow.plans.common import trades, transfers
@@ -51,7 +52,7 @@ def debt_at_checkpoints(summaries: DataFrame, lo: int, hi: int, step: int, store
     if stored_blocks is not None:
         chosen = chosen.join(stored_blocks.select(F.col("block").alias("checkpoint")).distinct(), "checkpoint", "left_anti")
     debts = asset_debts(chosen.drop("block").withColumnRenamed("checkpoint", "block"))
-    return debts.select(F.concat_ws("-", F.col("block").cast("string"), F.col("asset")).alias("id"), "block", "timestamp", "asset", "market_debt")
+    return with_composite_id(debts, ["block", "asset"]).select("id", "block", "timestamp", "asset", "market_debt")
 
 
 def market_debt_history(summaries: DataFrame, lo: int, hi: int, step: int = REFRESH_STEP, stored: DataFrame | None = None) -> DataFrame:
@@ -221,7 +222,7 @@ def run_market_pnl_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_market_fee_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return market_fee_share(trades(spark, source_dir, FEE_COLUMNS)).orderBy(F.col("share").desc_nulls_last(), "asset")
+    return sort_report(market_fee_share(trades(spark, source_dir, FEE_COLUMNS)), [("share", True), ("asset", False)])
 
 
 def run_market_flow_totals(spark: SparkSession, source_dir: str) -> DataFrame:

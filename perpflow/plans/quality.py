@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perpflow.functions.decode import AMOUNT_PATTERN, LABEL_PATTERN, amount
 from perpflow.functions.measures import abs_notional, dec_add
+from perpflow.operators.relational import filter_entities, latest_rows, sort_report
 from perpflow.operators.series import zero
 from perpflow.plans.common import as_timestamp, trades
 from perpflow.session import run_folder
@@ -138,12 +139,8 @@ def tracking_code_daily(trades_df: DataFrame) -> DataFrame:
 
 def latest_trades(trades_df: DataFrame, n: int = 1000, account_type: str = "smart_margin") -> DataFrame:
     """The newest ``n`` trades of one account type; ties by smaller id (planned as top-k)."""
-    return (
-        trades_df.where(F.col("account_type") == F.lit(account_type))
-        .orderBy(F.col("timestamp").desc(), F.col("id").asc())
-        .limit(n)
-        .select("id", "account", "timestamp", "asset", "size", "price", "fees_paid", "order_type")
-    )
+    kept = filter_entities(trades_df, {"account_type": account_type})
+    return latest_rows(kept, n).select("id", "account", "timestamp", "asset", "size", "price", "fees_paid", "order_type")
 
 
 # Runners: (spark, source_dir) -> DataFrame.
@@ -165,7 +162,7 @@ def run_tracking_code_check(spark: SparkSession, source_dir: str, cutoff=DEFAULT
 
 
 def run_tracking_code_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tracking_code_counts(trades(spark, source_dir, ["tracking_code"])).orderBy(F.col("trades").desc(), "tracking_code")
+    return sort_report(tracking_code_counts(trades(spark, source_dir, ["tracking_code"])), [("trades", True), ("tracking_code", False)])
 
 
 def run_tracking_code_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,6 +34,14 @@ def publish_json(df: DataFrame, path: str, single_file: bool = True) -> DataFram
 
 
 def publish_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
-    """Writes a report as CSV with a header and returns it read back with its schema."""
-    write_csv(df, path, single_file)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    """Stores a report and exports it as CSV with a header; returns the stored report.
+
+    CSV cannot tell an empty string from NULL, so the result is kept as
+    Parquet under ``path/table`` and the CSV under ``path/csv`` is written
+    from that copy: the plan runs once and the returned rows are exact.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(f"{path}/table")
+    stored = spark.read.schema(df.schema).parquet(f"{path}/table")
+    write_csv(stored, f"{path}/csv", single_file)
+    return stored
