@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 CALENDAR_STEP_SECONDS = 3 * 3600
 
 
+def utc_iso_text(epoch_seconds) -> "F.Column":
+    """``yyyy-MM-ddTHH:mm:ss.000Z`` of epoch seconds in UTC, whatever the session time zone."""
+    ts = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
+    sod = F.pmod(ts, F.lit(86400))
+    day = F.date_from_unix_date(((ts - sod) / F.lit(86400)).cast("int"))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(day, "yyyy-MM-dd"), F.lit("T"), two(F.floor(sod / 3600)), F.lit(":"),
+        two(F.floor(F.pmod(sod, F.lit(3600)) / 60)), F.lit(":"), two(F.pmod(sod, F.lit(60))), F.lit(".000Z"),
+    )
+
+
 def checkpoint_grid(spark: SparkSession, lo: int, hi: int, step: int) -> DataFrame:
     """Blocks ``lo + i * step`` for ``0 <= i < floor((hi - lo) / step)``; ``hi`` is never sampled."""
     if step <= 0:
@@ -66,7 +81,7 @@ def block_calendar_ticks(
     return (
         filled.where((F.col("k") <= n) & F.col("h").isNotNull())
         .select(
-            F.date_format(F.timestamp_seconds(tick_ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("date"),
+            utc_iso_text(tick_ts).alias("date"),
             F.col("h.block").alias("block"),
             F.col("h.timestamp").alias("ts_block"),
             (tick_ts * F.lit(1000)).cast("bigint").alias("ts"),

@@ -119,6 +119,12 @@ def test_block_calendar_ticks(spark):
     got = [tuple(r) for r in block_calendar_ticks(spark, headers, 0, 50000).orderBy("ts").collect()]
     assert [(g[1], g[2], g[3]) for g in got] == [(2, 10800, 10800000), (4, 40000, 21600000), (4, 40000, 32400000)]
     assert got[0][0] == "1970-01-01T03:00:00.000Z"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert block_calendar_ticks(spark, headers, 0, 50000).orderBy("ts").first()[0] == "1970-01-01T03:00:00.000Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_window_blocks_needs_two(spark):
