@@ -182,3 +182,34 @@ def chunked_running_sum(
 def col_or_zero(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(c, zero())
+
+
+def dense_rank_desc(df: DataFrame, group: str, value: str, out: str, values_per_bucket: int = 2_000_000) -> DataFrame:
+    """Dense rank of ``value`` (descending, from 1) within ``group``, without a window per group.
+
+    Ranks are computed on the distinct (group, value) pairs, so ties collapse
+    in an aggregation first. When there are many distinct values they are
+    split into quantile buckets per group; a window ranks within each
+    (group, bucket) and the number of distinct values in higher buckets is
+    added. No task holds a whole group, however large a group is.
+    """
+    vals = df.select(group, value).distinct()
+    n = vals.count()
+    buckets = max(1, -(-n // values_per_bucket))
+    if buckets > 1:
+        fractions = [i / buckets for i in range(1, buckets)]
+        bounds = vals.groupBy(group).agg(F.percentile_approx(value, fractions, 10000).alias("_bounds"))
+        # One row per group: the broadcast is bounded by the number of groups.
+        vals = vals.join(F.broadcast(bounds), group).withColumn(
+            "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
+        ).drop("_bounds")
+    else:
+        vals = vals.withColumn("_bucket", F.lit(0))
+    sizes = vals.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "_bucket", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
+    ranked = vals.withColumn("_local", F.dense_rank().over(local)).join(offsets, [group, "_bucket"])
+    ranks = ranked.select(F.col(group).alias("_g"), F.col(value).alias("_v"), (F.col("_offset") + F.col("_local")).cast("int").alias(out))
+    joined = df.join(ranks, (df[group] == ranks["_g"]) & df[value].eqNullSafe(ranks["_v"]), "left")
+    return joined.drop("_g", "_v")

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perpflow.functions.measures import dec_add, pnl_return, tier
 from perpflow.operators.asof import latest_block_at_or_before, snapshot_at_blocks
 from perpflow.operators.grid import window_blocks
-from perpflow.operators.series import zero
+from perpflow.operators.series import dense_rank_desc, zero
 from perpflow.operators.relational import filter_time_window, resolve_owner, split_signed_flows
 from perpflow.operators.upsert import append_new_keys
 from perpflow.plans.common import (
@@ -169,9 +169,7 @@ def _flag(df: DataFrame, name: str) -> DataFrame:
 
 def ranked(df: DataFrame) -> DataFrame:
     """Tier by volume and dense rank by return within the tier (1 = best)."""
-    df = df.withColumn("tier", tier(F.col("volume")))
-    w = Window.partitionBy("tier").orderBy(F.col("pnl_pct").desc())
-    return df.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    return dense_rank_desc(df.withColumn("tier", tier(F.col("volume"))), "tier", "pnl_pct", "rank")
 
 
 def leaderboard_realized(versions: DataFrame, b0: int, b1: int) -> DataFrame:

@@ -136,3 +136,18 @@ def test_window_blocks_needs_two(spark):
         pass
     else:
         raise AssertionError("a window with one block must fail")
+
+
+def test_dense_rank_in_buckets_matches_window(spark):
+    from pyspark.sql import Window
+
+    from perpflow.operators.series import dense_rank_desc
+
+    rng = random.Random(11)
+    rows = [(rng.choice(["gold", "silver", "bronze"]), float(rng.randrange(-20, 20)) / 4, f"a{i}") for i in range(400)]
+    rows.append(("gold", None, "none"))
+    df = spark.createDataFrame(rows, "tier string, pnl_pct double, account string")
+    want = {r["account"]: r["r"] for r in df.withColumn("r", F.dense_rank().over(Window.partitionBy("tier").orderBy(F.col("pnl_pct").desc()))).collect()}
+    for per_bucket in (2_000_000, 7, 1):
+        got = {r["account"]: r["rank"] for r in dense_rank_desc(df, "tier", "pnl_pct", "rank", values_per_bucket=per_bucket).collect()}
+        assert got == want
