@@ -13,12 +13,12 @@ from perpflow.operators.reshape import asset_debts, flatten_market_summaries, pi
 from perpflow.operators.relational import sort_report, with_composite_id
 from perpflow.operators.series import cumulative_asof, zero
 from perpflow.operators.upsert import upsert_by_key
-from perpflow.plans.common import trades, transfers
+from perpflow.plans.common import trades, transfers, typed_table
 from perpflow.session import run_folder
 from perpflow.sources import store
 from perpflow.sources.sinks import publish_csv
 from perpflow.sources.tables import read_landed
-from perpflow.plans.sql_parts import ASSET_DEBTS, SUMMARY_ENTRIES, TYPED_TRADES, TYPED_TRANSFERS, ZERO, amt, lbl
+from perpflow.plans.sql_parts import ASSET_DEBTS, SUMMARY_ENTRIES, TYPED_FUNDING, TYPED_TRADES, TYPED_TRANSFERS, ZERO, amt, lbl
 from perpflow.sources.specs import FEE_RATE_FIELDS, MARKET_FIELDS, SETTING_FIELDS
 
 DEBT_SCHEMA = T.StructType([
@@ -321,3 +321,32 @@ WITH d AS ({ASSET_DEBTS}), a AS (SELECT DISTINCT asset FROM d)
 SELECT s.block, s.timestamp, a.asset, d.market_debt
 FROM market_summaries s CROSS JOIN a LEFT JOIN d ON d.block = s.block AND d.asset = a.asset
 """
+
+
+def funding_rate_daily(funding: DataFrame) -> DataFrame:
+    """Funding per market and UTC day: update count, mean rate, and the day's last funding state.
+
+    One aggregation per (market, day) with map-side combining, so a market
+    with far more updates than others does not land whole in one task.
+    """
+    last = F.struct("timestamp", "sequence_length", "id")
+    return funding.where(F.col("market_key").isNotNull()).groupBy("market_key", "day").agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.avg(F.col("funding_rate").cast("double")).alias("mean_funding_rate"),
+        F.max_by("funding_rate", last).alias("last_funding_rate"),
+        F.max_by("funding", last).alias("last_funding"),
+        F.max("timestamp").alias("last_timestamp"),
+    )
+
+
+def run_funding_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    cols = ["timestamp", "day", "market_key", "funding", "funding_rate", "sequence_length"]
+    return funding_rate_daily(typed_table(spark, source_dir, "funding_rates", columns=cols))
+
+
+FUNDING_RATE_DAILY_SQL = f"""
+SELECT market_key, day, count(*) AS updates, avg(CAST(funding_rate AS DOUBLE)) AS mean_funding_rate,
+       arg_max(funding_rate, (timestamp, sequence_length, id)) AS last_funding_rate,
+       arg_max(funding, (timestamp, sequence_length, id)) AS last_funding, max(timestamp) AS last_timestamp
+FROM ({TYPED_FUNDING}) WHERE market_key IS NOT NULL GROUP BY market_key, day
+"""

@@ -9,7 +9,8 @@ from perpflow.operators.reshape import market_entries
 from perpflow.functions.decode import amount, label
 from perpflow.plans.common import position_details
 from perpflow.sources.tables import read_landed
-from perpflow.plans.sql_parts import SUMMARY_ENTRIES, amt, lbl
+from perpflow.plans.sql_parts import SUMMARY_ENTRIES, TYPED_POSITIONS, amt, lbl
+from perpflow.sources.specs import POSITIONS, decode_entity
 
 # The grid: k = -500..500 basis points around the estimate (1,001 prices, +-5%).
 GRID_BP = 500
@@ -113,3 +114,35 @@ SELECT block, account, market_key, any_value(est) AS estimate,
        CASE WHEN any_value(size) > 0 THEN max(p) FILTER (WHERE remaining < 0) ELSE min(p) FILTER (WHERE remaining < 0) END AS liquidation_price
 FROM r GROUP BY block, account, market_key
 """
+
+
+def position_outcomes(positions: DataFrame) -> DataFrame:
+    """Per market: positions opened, still open, closed and liquidated, with realized P&L and fees.
+
+    ``realized_pnl`` sums the P&L of closed positions; invalid amounts count 0.
+    """
+    zero = F.lit(0).cast("decimal(38,18)")
+    closed = ~F.coalesce(F.col("is_open"), F.lit(False))
+    return positions.groupBy("asset").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count(F.when(F.col("is_open"), F.lit(1))).alias("open"),
+        F.count(F.when(closed, F.lit(1))).alias("closed"),
+        F.count(F.when(F.col("is_liquidated"), F.lit(1))).alias("liquidated"),
+        F.coalesce(F.try_sum(F.when(closed, F.coalesce("pnl", zero))), zero).alias("realized_pnl"),
+        F.coalesce(F.try_sum(F.coalesce("fees_paid", zero)), zero).alias("fees_paid"),
+        F.coalesce(F.try_sum(F.coalesce("total_volume", zero)), zero).alias("total_volume"),
+    )
+
+
+def run_position_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return position_outcomes(decode_entity(read_landed(spark, source_dir, "positions"), POSITIONS))
+
+
+POSITION_OUTCOMES_SQL = f"""
+SELECT asset, count(*) AS positions, count(*) FILTER (WHERE is_open) AS open,
+       count(*) FILTER (WHERE NOT coalesce(is_open, false)) AS closed, count(*) FILTER (WHERE is_liquidated) AS liquidated,
+       coalesce(sum(coalesce(pnl, CAST(0 AS DECIMAL(38,18)))) FILTER (WHERE NOT coalesce(is_open, false)), CAST(0 AS DECIMAL(38,18))) AS realized_pnl,
+       coalesce(sum(coalesce(fees_paid, CAST(0 AS DECIMAL(38,18)))), CAST(0 AS DECIMAL(38,18))) AS fees_paid,
+       coalesce(sum(coalesce(total_volume, CAST(0 AS DECIMAL(38,18)))), CAST(0 AS DECIMAL(38,18))) AS total_volume
+FROM ({TYPED_POSITIONS}) GROUP BY asset
+"""

@@ -71,6 +71,8 @@ KEYS = {
     "latest_smart_margin_trades": ["id"],
     "key_audit": ["table_name"],
     "adhoc_table_query": ["table_name"],
+    "funding_rate_daily": ["market_key", "day"],
+    "position_outcomes": ["asset"],
 }
 
 
