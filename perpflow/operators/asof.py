@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 def _bucket(block: Column, blocks: Sequence[int]) -> Column:
     expr = None
     for b in blocks:
-        cond = block <= F.lit(b)
-        expr = F.when(cond, F.lit(b)) if expr is None else expr.when(cond, F.lit(b))
+        lit = F.lit(b).cast("bigint")
+        cond = block <= lit
+        expr = F.when(cond, lit) if expr is None else expr.when(cond, lit)
     return expr
 
 
@@ -56,7 +57,7 @@ def snapshot_at_blocks(
     winners = bucketed.groupBy(*keys, "_bucket").agg(F.max_by(value, rank).alias("_v"), F.max(rank).alias("_r"))
     offers = winners.withColumn(
         "_snap",
-        F.explode(F.filter(F.array(*[F.lit(b) for b in wanted]), lambda x: x >= F.col("_bucket"))),
+        F.explode(F.filter(F.array(*[F.lit(b).cast("bigint") for b in wanted]), lambda x: x >= F.col("_bucket"))),
     )
     chosen = offers.groupBy(*keys, "_snap").agg(F.max_by(F.col("_v"), F.col("_r")).alias("_v"))
     cols = [F.col(f"_v.{c}").alias(version_col if c == block_col else c) for c in rest]

@@ -85,7 +85,20 @@ def duckdb_rows(source_dir: str, sql: str):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, [dict(zip(cols, r)) for r in cur.fetchall()]
+    types = {d[0]: str(d[1]) for d in cur.description}
+    rows = [dict(zip(cols, r)) for r in cur.fetchall()]
+    return cols, rows, types
+
+
+# DuckDB result types as Spark type names (DuckDB sums integers as HUGEINT).
+DUCK_TYPES = {"BIGINT": "bigint", "HUGEINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double",
+              "DATE": "date", "BOOLEAN": "boolean"}
+
+
+def _spark_name(duck: str) -> str:
+    if duck.startswith("DECIMAL"):
+        return duck.lower().replace(" ", "")
+    return DUCK_TYPES.get(duck, duck.lower())
 
 
 def _norm(v):
@@ -121,12 +134,16 @@ def compare(spark_df, source_dir: str, sql: str, keys: list[str]) -> list[str]:
     """Differences between the Spark rows and the reference rows, matched by key (empty when equal)."""
     cols = spark_df.columns
     got = [r.asDict() for r in spark_df.collect()]
-    ref_cols, want = duckdb_rows(source_dir, sql)
+    ref_cols, want, ref_types = duckdb_rows(source_dir, sql)
     problems = []
     missing = [c for c in cols if c not in ref_cols]
     if missing:
         problems.append(f"reference lacks columns {missing}")
         return problems
+    for f in spark_df.schema.fields:
+        expected = _spark_name(ref_types[f.name])
+        if f.dataType.simpleString() != expected and ref_types[f.name] != "NULL":
+            problems.append(f"type of {f.name}: result {f.dataType.simpleString()} reference {expected}")
     g = {}
     for r in got:
         k = _key(r, keys)
