@@ -242,10 +242,15 @@ def quest_eligibility(margins: DataFrame, stats: DataFrame, details: DataFrame,
 
 
 def owner_transfer_flows(transfers_df: DataFrame, owners: DataFrame, start_ts: int, end_ts: int) -> DataFrame:
-    """Deposits, withdrawals and net size per owner of sub-accounts within [start_ts, end_ts]."""
+    """Deposits, withdrawals and net size per owner of sub-accounts within [start_ts, end_ts].
+
+    Flows are summed per sub-account first (map-side combined), so the owner
+    join sees one row per sub-account however busy one sub-account is.
+    """
     t = filter_time_window(transfers_df.where(F.col("abstract_account").isNotNull()), "timestamp", start_ts, end_ts)
     t = split_signed_flows(t.select(F.col("abstract_account").alias("sub_account"), "size"))
-    mapped = resolve_owner(t, owners, "strict", col="sub_account")
+    per_sub = t.groupBy("sub_account").agg(F.try_sum("deposits").alias("deposits"), F.try_sum("withdrawals").alias("withdrawals"))
+    mapped = resolve_owner(per_sub, owners, "strict", col="sub_account")
     agg = mapped.groupBy(F.col("sub_account").alias("owner")).agg(
         F.coalesce(F.try_sum("deposits"), zero()).alias("deposits"),
         F.coalesce(F.try_sum("withdrawals"), zero()).alias("withdrawals"),
