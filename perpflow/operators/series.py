@@ -184,24 +184,22 @@ def col_or_zero(c: str | Column) -> Column:
     return F.coalesce(c, zero())
 
 
-def dense_rank_desc(df: DataFrame, group: str, value: str, out: str, values_per_bucket: int = 2_000_000) -> DataFrame:
+def dense_rank_desc(df: DataFrame, group: str, value: str, out: str, buckets: int = 256) -> DataFrame:
     """Dense rank of ``value`` (descending, from 1) within ``group``, without a window per group.
 
     Ranks are computed on the distinct (group, value) pairs, so ties collapse
-    in an aggregation first. When there are many distinct values they are
-    split into quantile buckets per group; a window ranks within each
-    (group, bucket) and the number of distinct values in higher buckets is
-    added. No task holds a whole group, however large a group is.
+    in an aggregation first. The distinct values are split into ``buckets``
+    quantile buckets per group; a window ranks within each (group, bucket)
+    and the number of distinct values in higher buckets is added, so no task
+    holds a whole group however large it is. The bucket bounds come from the
+    same plan (no extra job) and are one row per group.
     """
     vals = df.select(group, value).distinct()
-    n = vals.count()
-    buckets = max(1, -(-n // values_per_bucket))
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
         bounds = vals.groupBy(group).agg(F.percentile_approx(value, fractions, 10000).alias("_bounds"))
-        # One row per group: the broadcast is bounded by the number of groups.
-        vals = vals.join(F.broadcast(bounds), group).withColumn(
-            "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
+        vals = vals.join(F.broadcast(bounds), group, "left").withColumn(
+            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0))
         ).drop("_bounds")
     else:
         vals = vals.withColumn("_bucket", F.lit(0))
