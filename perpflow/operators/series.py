@@ -184,16 +184,25 @@ def col_or_zero(c: str | Column) -> Column:
     return F.coalesce(c, zero())
 
 
-def dense_rank_desc(df: DataFrame, group: str, value: str, out: str, buckets: int = 256) -> DataFrame:
-    """Dense rank of ``value`` (descending, from 1) within ``group``, without a window per group.
-
-    Ranks are computed on the distinct (group, value) pairs, so ties collapse
-    in an aggregation first. The distinct values are split into ``buckets``
-    quantile buckets per group; a window ranks within each (group, bucket)
-    and the number of distinct values in higher buckets is added, so no task
-    holds a whole group however large it is. The bucket bounds come from the
-    same plan (no extra job) and are one row per group.
+def dense_rank_desc(
+    df: DataFrame, group: str, value: str, out: str, buckets: int = 256, window_limit: int | None = 5_000_000
+) -> DataFrame:
+    """Dense rank of ``value`` (descending, from 1) within ``group``.
+
+    When every group has at most ``window_limit`` rows (one scalar
+    aggregate decides), a window per group ranks them: no task holds more
+    than that bound. Otherwise ranks are computed on the distinct
+    (group, value) pairs, so ties collapse in an aggregation first; the
+    distinct values are split into ``buckets`` quantile buckets per group, a
+    window ranks within each (group, bucket) and the number of distinct
+    values in higher buckets is added, so no task holds a whole group
+    however large it is. The bucket bounds are one row per group.
     """
+    if window_limit is not None:
+        largest = df.groupBy(group).count().agg(F.max("count")).first()[0]
+        if largest is None or largest <= window_limit:
+            w = Window.partitionBy(group).orderBy(F.col(value).desc())
+            return df.withColumn(out, F.dense_rank().over(w).cast("int"))
     vals = df.select(group, value).distinct()
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]

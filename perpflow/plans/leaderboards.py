@@ -31,7 +31,7 @@ from perpflow.plans.common import (
     transfers,
     utc_midnight,
 )
-from perpflow.session import run_folder
+from perpflow.session import run_folder, shared_root
 from perpflow.sources.sinks import publish_csv, publish_json
 from perpflow.sources.tables import read_landed
 from perpflow.plans.sql_parts import MARGIN_ORDER as _MO, MARGIN_VERSIONS, OWNERS, STATS_ORDER as _SO, STATS_VERSIONS, TYPED_TRANSFERS, ZERO, amt0
@@ -168,8 +168,15 @@ def _flag(df: DataFrame, name: str) -> DataFrame:
 
 
 def ranked(df: DataFrame) -> DataFrame:
-    """Tier by volume and dense rank by return within the tier (1 = best)."""
-    return dense_rank_desc(df.withColumn("tier", tier(F.col("volume"))), "tier", "pnl_pct", "rank")
+    """Tier by volume and dense rank by return within the tier (1 = best).
+
+    The scored rows are checkpointed to the shared checkpoint folder first,
+    so sizing the tiers and ranking read them instead of recomputing the
+    snapshots.
+    """
+    shared_root(df.sparkSession)
+    scored = df.withColumn("tier", tier(F.col("volume"))).checkpoint(eager=True)
+    return dense_rank_desc(scored, "tier", "pnl_pct", "rank")
 
 
 def leaderboard_realized(versions: DataFrame, b0: int, b1: int) -> DataFrame:

@@ -148,6 +148,6 @@ def test_dense_rank_in_buckets_matches_window(spark):
     rows.append(("gold", None, "none"))
     df = spark.createDataFrame(rows, "tier string, pnl_pct double, account string")
     want = {r["account"]: r["r"] for r in df.withColumn("r", F.dense_rank().over(Window.partitionBy("tier").orderBy(F.col("pnl_pct").desc()))).collect()}
-    for buckets in (1, 7, 256):
-        got = {r["account"]: r["rank"] for r in dense_rank_desc(df, "tier", "pnl_pct", "rank", buckets=buckets).collect()}
+    for buckets, limit in ((1, None), (7, None), (256, None), (256, 10), (256, 10**6)):
+        got = {r["account"]: r["rank"] for r in dense_rank_desc(df, "tier", "pnl_pct", "rank", buckets=buckets, window_limit=limit).collect()}
         assert got == want
