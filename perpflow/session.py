@@ -33,15 +33,15 @@ def shared_root(spark: SparkSession) -> str:
     directory). Only when neither is set and the master is local does this
     create a private folder and register it as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
         root = tempfile.mkdtemp(prefix="perpflow-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's checkpoint directory.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
