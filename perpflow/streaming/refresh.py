@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from perpflow.functions.measures import abs_notional
@@ -27,13 +28,31 @@ from perpflow.sources.specs import ENTITY_SPECS, EntitySpec
 DAILY_VOLUME_COLUMNS = ("day", "trades", "volume")
 
 
-def landed_stream(spark: SparkSession, landed_dir: str, spec: EntitySpec, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A file stream of landed Parquet files with the table's raw schema."""
-    reader = spark.readStream.schema(spec.raw_schema())
+def landed_stream(
+    spark: SparkSession,
+    landed_dir: str,
+    spec: EntitySpec,
+    file_glob: str | None = None,
+    max_files: int | None = None,
+    pages: bool = False,
+) -> DataFrame:
+    """A file stream of landed files with the table's raw schema.
+
+    Landed Parquet files by default; with ``pages`` the files are indexer
+    response pages, one pretty-printed JSON object ``{entity: [rows]}`` each,
+    read whole and flattened to rows.
+    """
+    if pages:
+        page = T.StructType([T.StructField(spec.name, T.ArrayType(spec.raw_schema()), True)])
+        reader = spark.readStream.schema(page).option("multiLine", True)
+    else:
+        reader = spark.readStream.schema(spec.raw_schema())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if pages:
+        return reader.json(landed_dir).select(F.inline(F.col(spec.name)))
     return reader.parquet(landed_dir)
 
 
@@ -56,6 +75,7 @@ def refresh_stream(
     max_files: int | None = None,
     available_now: bool = True,
     on_merged=None,
+    pages: bool = False,
 ) -> StreamingQuery:
     """Starts the stream; with ``available_now`` it stops once every landed file is applied."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -63,7 +83,7 @@ def refresh_stream(
         if on_merged is not None:
             on_merged(batch, path)
 
-    writer = landed_stream(spark, landed_dir, spec, file_glob, max_files).writeStream.foreachBatch(apply).option(
+    writer = landed_stream(spark, landed_dir, spec, file_glob, max_files, pages).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -103,3 +103,31 @@ def test_replaying_a_batch_changes_nothing(spark, small_dir, scratch):
     assert sorted(map(tuple, stored_table(spark, target, TRADES).collect())) == rows
     assert len(rows) == raw.select("id").distinct().count()
     assert stored_schema(TRADES)["landed_at"] is not None
+
+
+def test_page_stream_with_restart_equals_backfill(spark, small_dir, scratch):
+    import json
+
+    raw = read_landed(spark, small_dir, "transfers").orderBy("landed_at", "id")
+    rows = [r.asDict() for r in raw.collect()]
+    for r in rows:
+        r["landed_at"] = r["landed_at"].isoformat()
+    feed = os.path.join(scratch, "pages")
+    os.makedirs(feed)
+    size = max(1, len(rows) // 6)
+    pages = [rows[i:i + size + 1] for i in range(0, len(rows), size)]  # neighbouring pages share a row
+
+    def land(first, last):
+        for n in range(first, last):
+            with open(os.path.join(feed, f"page-{n:04d}.json"), "w") as f:
+                json.dump({"transfers": pages[n]}, f, indent=2)
+
+    spec = ENTITY_SPECS["transfers"]
+    target, check = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    land(0, len(pages) // 2)
+    refresh_stream(spark, feed, spec, target, check, file_glob="*.json", max_files=2, pages=True).awaitTermination()
+    land(len(pages) // 2, len(pages))
+    refresh_stream(spark, feed, spec, target, check, file_glob="*.json", max_files=2, pages=True).awaitTermination()
+    got = stored_table(spark, target, spec)
+    want = typed_table(spark, small_dir, "transfers")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
