@@ -22,6 +22,9 @@ def local_session(app_name: str = "perpflow", cores: str = "*", shuffle_partitio
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # On one machine, listing the ~730 day folders of a table directly is
+        # faster than a listing job with a task per folder; clusters keep the default.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
         .getOrCreate()
     )
 
