@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from perpflow.plans.common import typed_table
@@ -131,3 +132,17 @@ def test_page_stream_with_restart_equals_backfill(spark, small_dir, scratch):
     got = stored_table(spark, target, spec)
     want = typed_table(spark, small_dir, "transfers")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+
+@pytest.mark.parametrize("name,quantile", [("trades", 0.1), ("trades", 0.9), ("perp_orders", 0.3), ("funding_rates", 0.7)])
+def test_refresh_over_any_split_equals_backfill(spark, odd_dir, scratch, name, quantile):
+    raw = read_landed(spark, odd_dir, name)
+    spec = ENTITY_SPECS[name]
+    cut = raw.select(F.percentile_approx("landed_at", quantile)).first()[0]
+    root = os.path.join(scratch, name)
+    backfill_table(raw.where(F.col("landed_at") <= cut), spec, root)
+    path = refresh_table(spark, root, raw.where(F.col("landed_at") > cut), spec, lookback=10**10)
+    got = stored_view(spark, path, spec)
+    want = typed_table(spark, odd_dir, name)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
