@@ -128,3 +128,26 @@ def test_realized_leaderboard_keeps_accounts_present_at_start(spark):
     ])
     got = {r["account"]: (r["pnl"], r["pnl_pct"]) for r in leaderboard_realized(margins, 10, 20).collect()}
     assert got == {"a": (Decimal(30), 30 / 500)}
+
+
+def test_market_debt_history_upserts_and_skips_stored_checkpoints(spark):
+    from perpflow.plans.markets import DEBT_SCHEMA, market_debt_history
+    from perpflow.sources.specs import raw_schema
+
+    def entry(asset, debt):
+        return {"market": "0xM", "asset": _lbl(asset), "key": _lbl(asset + "PERP"), "max_leverage": None, "price": None,
+                "market_size": None, "market_skew": None, "market_debt": _amt(debt), "current_funding_rate": None,
+                "current_funding_velocity": None, "fee_rates": None, "settings": None}
+
+    summaries = spark.createDataFrame(
+        [(95, 1000, [entry("sETH", 1), entry("sETH", 2)]), (105, 1100, [entry("sBTC", 3)]), (118, 1200, [entry("sBTC", 4)])],
+        raw_schema("market_summaries"),
+    )
+    stored = spark.createDataFrame([("110-sOLD", 110, 900, "sOLD", Decimal(9))], DEBT_SCHEMA)
+    # Grid 100, 110, 120 (hi 130 is never sampled); 110 is stored; 120 reads block 118.
+    got = {r["id"]: (r["block"], r["timestamp"], r["market_debt"]) for r in market_debt_history(summaries, 100, 130, 10, stored).collect()}
+    assert got == {
+        "100-sETH": (100, 1000, Decimal(2)),
+        "110-sOLD": (110, 900, Decimal(9)),
+        "120-sBTC": (120, 1200, Decimal(4)),
+    }
