@@ -24,7 +24,9 @@ from perpflow.llm.common import blocks_of, sampled_share
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 ORDERS = (2, 3, 4)
+#: Characters whose n-grams, and whose word scores, are held at a time.
 BLOCK_CHARS = 1 << 20
+BATCH_CHARS = 1 << 23
 SMOOTHING = 0.5
 #: First code points of script ranges and their scripts; letters elsewhere belong to script 0.
 SCRIPTS = (
@@ -208,7 +210,9 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str, pena
 
     @F.pandas_udf("lang string, score double, spans array<struct<start: int, end: int, lang: string>>")
     def languages(texts: pd.Series) -> pd.DataFrame:
-        return label_texts(shared.value, texts.tolist(), penalty)
+        rows = texts.fillna("").tolist()
+        parts = [label_texts(shared.value, rows[lo:hi], penalty) for lo, hi in blocks_of(rows, BATCH_CHARS)]
+        return pd.concat(parts, ignore_index=True) if parts else label_texts(shared.value, [], penalty)
 
     return languages(text)
 

@@ -36,9 +36,13 @@ def split_chunks(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes and decodes with one model; keeps up to ``table_rows`` distinct chunks and then starts anew."""
+    """Encodes and decodes with one model.
 
-    def __init__(self, model: bytes, table_rows: int = 600_000) -> None:
+    The chunks met first, which are the frequent ones, stay in a table of about
+    ``table_rows``; once it is full, other chunks are segmented once per text.
+    """
+
+    def __init__(self, model: bytes, table_rows: int = 200_000) -> None:
         self.model, self.table_rows = model, table_rows
 
     def __reduce__(self):
@@ -71,17 +75,19 @@ class Encoder:
         """Decoded texts of the chunks that don't decode to themselves."""
         return {}
 
-    def _add(self, chunks: list[str]) -> None:
-        """Segments new chunks in one call, with line breaks between them."""
+    def _segmented(self, chunks: list[str]) -> tuple[dict[str, bytes], dict[str, str]]:
+        """Ids of new chunks and the changed ones' texts, from one call with line breaks between the chunks."""
         texts = [c[1:] if c.startswith("\n") else " " + c for c in chunks]
         ids = np.array(self.library.encode("\n" + "\n".join(texts)), np.int32)
         decoded = self.library.decode(ids.tolist())[1:].split("\n")
         cuts = (np.flatnonzero(ids == self.lead[-1]) * 4).tolist()
         data = ids.tobytes()
-        for chunk, text, back, start, end in zip(chunks, texts, decoded, cuts, [*cuts[1:], len(data)], strict=True):
-            self.ids[chunk] = data[start if chunk.startswith("\n") else start + 4 : end]
-            if back != text:
-                self.changed[chunk] = "\n" + back if chunk.startswith("\n") else back
+        # A chunk that begins with a line break keeps the id of the break in front of it.
+        spans = zip(chunks, cuts, [*cuts[1:], len(data)], strict=True)
+        found = {c: data[start if c.startswith("\n") else start + 4 : end] for c, start, end in spans}
+        if decoded == texts:
+            return found, {}
+        return found, {c: "\n" + back if c.startswith("\n") else back for c, text, back in zip(chunks, texts, decoded, strict=True) if back != text}
 
     def encode(self, text: str | None) -> tuple[np.ndarray, str]:
         """The ids of a text and what the library's decoder makes of them; null counts as empty."""
@@ -90,14 +96,18 @@ class Encoder:
             return np.array(ids, np.int32), self.library.decode(ids) if ids else ""
         text = text.replace(MARK, " ")
         chunks = split_chunks(text)
-        if len(self.ids) > self.table_rows:
-            self.ids.clear()
-            self.changed.clear()
-        if new := list(set(chunks).difference(self.ids)):
-            self._add(new)
-        ids = np.frombuffer(b"".join(map(self.ids.__getitem__, chunks)), np.int32)
-        if not self.changed.keys().isdisjoint(chunks):
-            text = "".join([self.changed.get(c, c if c.startswith("\n") else " " + c) for c in chunks])[1:]
+        known, changed = self.ids, self.changed
+        if new := list(set(chunks).difference(known)):
+            own, own_changed = self._segmented(new)
+            if len(known) < self.table_rows:
+                known.update(own)
+                changed.update(own_changed)
+            else:
+                known = own | {c: known[c] for c in set(chunks).difference(own)}
+                changed = own_changed | changed
+        ids = np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
+        if changed and not changed.keys().isdisjoint(chunks):
+            text = "".join([changed.get(c, c if c.startswith("\n") else " " + c) for c in chunks])[1:]
         return ids, text
 
 
