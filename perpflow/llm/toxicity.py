@@ -80,18 +80,22 @@ class ToxicityModel:
 
 def _distinct_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text and word number of each word, and the buckets of the distinct words with where they begin."""
-    text, keys, grams, known = [], [], [], np.zeros(0, np.uint32)
-    for lo, hi in blocks_of(texts, BLOCK_CHARS):
+    text, keys, grams, sizes, known = [], [], [], [], np.zeros(0, np.uint32)
+    for lo, hi in blocks_of(texts, BLOCK_CHARS // 4):
         b = subword_bags(texts[lo:hi])
-        text.append(b.text + lo)
+        text.append((b.text + lo).astype(np.int32))
         keys.append(b.key)
         own, at = np.unique(b.key, return_index=True)
         new = ~np.isin(own, known, assume_unique=True)
         known = np.concatenate((known, own[new]))
-        grams += [b.grams[i : i + n] for i, n in zip(b.first[at[new]].tolist(), b.sizes[at[new]].tolist(), strict=True)]
+        n = b.sizes[at[new]]
+        place = np.repeat(b.first[at[new]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        grams.append(b.grams[place])
+        sizes.append(n)
     order = np.argsort(known)
-    word = order[np.searchsorted(known, np.concatenate(keys), sorter=order)]
-    return np.concatenate(text), word, np.concatenate(grams), np.cumsum([0, *map(len, grams)])[:-1]
+    word = order[np.searchsorted(known, np.concatenate(keys), sorter=order)].astype(np.int32)
+    n = np.concatenate(sizes)
+    return np.concatenate(text), word, np.concatenate(grams), np.cumsum(n) - n
 
 
 def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, rounds: int = 40, rate: float = 0.1, seed: int = 7) -> ToxicityModel:
@@ -135,7 +139,7 @@ def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, rounds: int
     return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), bias)
 
 
-def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", texts_per_class: int = 1200) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", texts_per_class: int = 800) -> ToxicityModel:
     """Trains on up to about ``texts_per_class`` toxic and twice as many clean texts, drawn by a hash of the text.
 
     Only this sample reaches the driver. Rows with a null text or label are left out.
