@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An amount is an optional minus sign and 1 to 38 decimal digits, nothing else.
-AMOUNT_PATTERN = r"^-?[0-9]{1,38}$"
+AMOUNT_PATTERN = r"^-?[0-9]{1,38}\z"
 # A label is 0x followed by an even number of hex digits, in either case.
-LABEL_PATTERN = r"^0x([0-9a-fA-F]{2})*$"
+LABEL_PATTERN = r"^0x([0-9a-fA-F]{2})*\z"
 
 AMOUNT_TYPE = "decimal(38,18)"
 

@@ -39,17 +39,22 @@ def dec_add(*terms) -> Column:
 
     Adding two decimal(38,18) values in Spark drops a fractional digit, so
     each step adds operands narrowed to decimal(36,18) (magnitudes below
-    10^18) and the result is widened back to decimal(38,18).
+    10^18) and the result is widened back to decimal(38,18). Rows with larger
+    amounts are added as whole numbers of 10^-18 instead. NULL terms give
+    NULL; a sum that needs more than 38 digits is an error.
     """
     cols = [_col(t) for t in terms]
-    acc = cols[0].try_cast("decimal(36,18)")
+    acc, units = cols[0].try_cast("decimal(36,18)"), _units(cols[0])
     for t in cols[1:]:
         acc = (acc + t.try_cast("decimal(36,18)")).try_cast("decimal(36,18)")
-    return acc.cast("decimal(38,18)")
+        units = units + _units(t)
+    exact = F.concat(units.cast("string"), F.lit("E-18")).cast("decimal(38,18)")
+    return F.coalesce(acc.cast("decimal(38,18)"), exact)
 
 
-def dec_neg(c) -> Column:
-    return -_col(c)
+def _units(c: Column) -> Column:
+    """A decimal(38,18) times 10^18, by its text, which keeps all digits."""
+    return F.concat(c.cast("decimal(38,18)").cast("string"), F.lit("E18")).cast("decimal(38,0)")
 
 
 def pnl_return(pnl, capital) -> Column:

@@ -81,7 +81,7 @@ def flag_membership(df: DataFrame, members: DataFrame, key: str, flag: str) -> D
 
 def grouped_total(df: DataFrame, key: str, values: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Sums per group plus a grand-total row (key NULL), from one rollup."""
-    aggs = [F.try_sum(v).alias(v) for v in values]
+    aggs = [F.sum(v).alias(v) for v in values]
     if count_as:
         aggs.insert(0, F.count(F.lit(1)).alias(count_as))
     rolled = df.rollup(key).agg(*aggs, F.grouping(key).alias("_total"))

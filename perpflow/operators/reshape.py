@@ -46,8 +46,3 @@ def asset_debts(summaries: DataFrame) -> DataFrame:
 def pivot_markets(df: DataFrame, ids: Sequence[str], column: str, value: str, values: Sequence[str]) -> DataFrame:
     """Long to wide: one column per value of ``column`` (values given, so no extra pass)."""
     return df.groupBy(*ids).pivot(column, list(values)).agg(F.first(value))
-
-
-def unpivot_markets(wide: DataFrame, ids: Sequence[str], names: Sequence[str], column: str, value: str) -> DataFrame:
-    """Wide to long, keeping NULL cells."""
-    return wide.unpivot(list(ids), list(names), column, value)

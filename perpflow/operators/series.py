@@ -62,15 +62,15 @@ def cumulative_asof(
     ev = (
         events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
         .groupBy(key, time)
-        .agg(*[F.coalesce(F.try_sum(v), zero()).alias(v) for v in values])
+        .agg(*[F.coalesce(F.sum(v), zero()).alias(v) for v in values])
         .withColumn("_chunk", F.floor(F.col(time) / F.lit(chunk_seconds)))
     )
     point_cols = [c for c in points.columns if c not in (key, time)]
     pts = points.withColumn("_chunk", F.floor(F.col(time) / F.lit(chunk_seconds)))
 
-    chunk_totals = ev.groupBy(key, "_chunk").agg(*[F.try_sum(v).alias(v) for v in values])
+    chunk_totals = ev.groupBy(key, "_chunk").agg(*[F.sum(v).alias(v) for v in values])
     point_chunks = pts.select(key, "_chunk").distinct().select(key, "_chunk", *[zero().alias(v) for v in values])
-    chunks = chunk_totals.unionByName(point_chunks).groupBy(key, "_chunk").agg(*[F.try_sum(v).alias(v) for v in values])
+    chunks = chunk_totals.unionByName(point_chunks).groupBy(key, "_chunk").agg(*[F.sum(v).alias(v) for v in values])
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = chunks.select(key, "_chunk", *[F.coalesce(F.sum(v).over(before), zero()).alias(f"_prior_{v}") for v in values])
 
@@ -167,7 +167,7 @@ def chunked_running_sum(
     so a key with a third of all rows is spread over its chunks.
     """
     staged = df.withColumn("_chunk", F.floor(F.col(time) / F.lit(chunk_seconds)))
-    totals = staged.groupBy(key, "_chunk").agg(F.try_sum(value).alias("_tot"))
+    totals = staged.groupBy(key, "_chunk").agg(F.sum(value).alias("_tot"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(key, "_chunk", F.coalesce(F.sum("_tot").over(before), zero()).alias("_prior"))
     within = Window.partitionBy(key, "_chunk").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -184,25 +184,15 @@ def col_or_zero(c: str | Column) -> Column:
     return F.coalesce(c, zero())
 
 
-def dense_rank_desc(
-    df: DataFrame, group: str, value: str, out: str, buckets: int = 256, window_limit: int | None = 5_000_000
-) -> DataFrame:
+def dense_rank_desc(df: DataFrame, group: str, value: str, out: str, buckets: int = 256) -> DataFrame:
     """Dense rank of ``value`` (descending, from 1) within ``group``.
 
-    When every group has at most ``window_limit`` rows (one scalar
-    aggregate decides), a window per group ranks them: no task holds more
-    than that bound. Otherwise ranks are computed on the distinct
-    (group, value) pairs, so ties collapse in an aggregation first; the
-    distinct values are split into ``buckets`` quantile buckets per group, a
-    window ranks within each (group, bucket) and the number of distinct
-    values in higher buckets is added, so no task holds a whole group
-    however large it is. The bucket bounds are one row per group.
+    Ranks are computed on the distinct (group, value) pairs, so ties collapse
+    in an aggregation first. The distinct values are split into ``buckets``
+    quantile buckets per group, a window ranks within each (group, bucket) and
+    the number of distinct values in higher buckets is added, so no task holds
+    a whole group however large it is. The bucket bounds are one row per group.
     """
-    if window_limit is not None:
-        largest = df.groupBy(group).count().agg(F.max("count")).first()[0]
-        if largest is None or largest <= window_limit:
-            w = Window.partitionBy(group).orderBy(F.col(value).desc())
-            return df.withColumn(out, F.dense_rank().over(w).cast("int"))
     vals = df.select(group, value).distinct()
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]

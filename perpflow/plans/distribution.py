@@ -26,8 +26,8 @@ def token_distribution(allocations: DataFrame, pool: str | None = None) -> DataF
     if pool is not None:
         pool_match = pool_match & (F.lower(F.trim(F.col("pool_address"))) == F.lit(pool.strip().lower()))
     agg = allocations.groupBy(addr.alias("address")).agg(
-        F.coalesce(F.try_sum(F.when(lst == "stakers", tokens)), zero()).alias("staker_tokens"),
-        F.coalesce(F.try_sum(F.when(lst == "traders", tokens)), zero()).alias("trader_tokens"),
+        F.coalesce(F.sum(F.when(lst == "stakers", tokens)), zero()).alias("staker_tokens"),
+        F.coalesce(F.sum(F.when(lst == "traders", tokens)), zero()).alias("trader_tokens"),
         F.max((lst == "stakers") | (lst == "traders")).alias("_listed"),
         F.max(F.coalesce(pool_match, F.lit(False))).alias("in_pool"),
     )

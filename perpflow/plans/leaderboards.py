@@ -77,7 +77,7 @@ def margin_rows(versions: DataFrame, blocks: Sequence[int]) -> DataFrame:
     snap = snapshot_at_blocks(versions, "id", blocks, MARGIN_ORDER, out_block="snap")
     return snap.groupBy("account", "snap").agg(
         F.count(F.lit(1)).alias("markets"),
-        *[F.try_sum(_z(c)).alias(c) for c in ("margin", "deposits", "withdrawals")],
+        *[F.sum(_z(c)).alias(c) for c in ("margin", "deposits", "withdrawals")],
     )
 
 
@@ -86,8 +86,8 @@ def stats_rows(versions: DataFrame, blocks: Sequence[int]) -> DataFrame:
     return snap.groupBy("account", "snap").agg(
         F.sum(F.coalesce("total_trades", F.lit(0))).cast("bigint").alias("total_trades"),
         F.sum(F.coalesce("liquidations", F.lit(0))).cast("bigint").alias("liquidations"),
-        F.try_sum(_z("total_volume")).alias("total_volume"),
-        F.try_sum(_z("cross_margin_volume")).alias("cross_margin_volume"),
+        F.sum(_z("total_volume")).alias("total_volume"),
+        F.sum(_z("cross_margin_volume")).alias("cross_margin_volume"),
     )
 
 
@@ -101,7 +101,7 @@ def valuation_rows(details: DataFrame, blocks: Sequence[int]) -> DataFrame | Non
         parts.append(
             details.where(F.col("block") == F.lit(at))
             .groupBy("account")
-            .agg(F.try_sum(_z("profit_loss")).alias("upnl"), F.try_sum(_z("accrued_funding")).alias("funding"))
+            .agg(F.sum(_z("profit_loss")).alias("upnl"), F.sum(_z("accrued_funding")).alias("funding"))
             .withColumn("snap", F.lit(b).cast("bigint"))
         )
     return _union(parts)
@@ -118,7 +118,7 @@ def free_margin_rows(cma: DataFrame, owners: DataFrame, blocks: Sequence[int]) -
         parts.append(
             rows.join(owners, "sub_account")
             .groupBy(F.col("owner").alias("account"))
-            .agg(F.try_sum("free_margin").alias("free_margin"))
+            .agg(F.sum("free_margin").alias("free_margin"))
             .withColumn("snap", F.lit(b).cast("bigint"))
         )
     return _union(parts)
@@ -155,8 +155,8 @@ def combine(rows: DataFrame, b0: int, b1: int, present: Sequence[str] = ()) -> D
             aggs.append(F.sum(F.when(at1, v).when(at0, -v).otherwise(F.lit(0))).alias(f"d_{m}"))
         else:
             v = _z(m)
-            aggs.append(F.coalesce(F.try_sum(F.when(at0, v)), zero()).alias(f"{m}0"))
-            aggs.append(F.coalesce(F.try_sum(F.when(at1, v).when(at0, -v)), zero()).alias(f"d_{m}"))
+            aggs.append(F.coalesce(F.sum(F.when(at0, v)), zero()).alias(f"{m}0"))
+            aggs.append(F.coalesce(F.sum(F.when(at1, v).when(at0, -v)), zero()).alias(f"d_{m}"))
     for p in present:
         aggs.append(F.max(F.when(at0, F.col(f"has_{p}"))).alias(f"has_{p}0"))
         aggs.append(F.max(F.when(at1, F.col(f"has_{p}"))).alias(f"has_{p}1"))
@@ -256,11 +256,11 @@ def owner_transfer_flows(transfers_df: DataFrame, owners: DataFrame, start_ts: i
     """
     t = filter_time_window(transfers_df.where(F.col("abstract_account").isNotNull()), "timestamp", start_ts, end_ts)
     t = split_signed_flows(t.select(F.col("abstract_account").alias("sub_account"), "size"))
-    per_sub = t.groupBy("sub_account").agg(F.try_sum("deposits").alias("deposits"), F.try_sum("withdrawals").alias("withdrawals"))
+    per_sub = t.groupBy("sub_account").agg(F.sum("deposits").alias("deposits"), F.sum("withdrawals").alias("withdrawals"))
     mapped = resolve_owner(per_sub, owners, "strict", col="sub_account")
     agg = mapped.groupBy(F.col("sub_account").alias("owner")).agg(
-        F.coalesce(F.try_sum("deposits"), zero()).alias("deposits"),
-        F.coalesce(F.try_sum("withdrawals"), zero()).alias("withdrawals"),
+        F.coalesce(F.sum("deposits"), zero()).alias("deposits"),
+        F.coalesce(F.sum("withdrawals"), zero()).alias("withdrawals"),
     )
     return agg.select("owner", "deposits", "withdrawals", dec_add(F.col("deposits"), -F.col("withdrawals")).alias("net"))
 
@@ -311,13 +311,13 @@ def quest_cross_margin(
     """
     owners = owner_map(cma)
     m = map_accounts(margin_rows(margins, [b0, b1]).drop("markets"), owners, strict=False)
-    m = m.groupBy("account", "snap").agg(*[F.try_sum(c).alias(c) for c in ("margin", "deposits", "withdrawals")])
+    m = m.groupBy("account", "snap").agg(*[F.sum(c).alias(c) for c in ("margin", "deposits", "withdrawals")])
     s = map_accounts(stats_rows(stats, [b0, b1]), owners, strict=False)
     s = s.groupBy("account", "snap").agg(
         F.sum("total_trades").cast("bigint").alias("total_trades"),
         F.sum("liquidations").cast("bigint").alias("liquidations"),
-        F.try_sum("total_volume").alias("total_volume"),
-        F.try_sum("cross_margin_volume").alias("cross_margin_volume"),
+        F.sum("total_volume").alias("total_volume"),
+        F.sum("cross_margin_volume").alias("cross_margin_volume"),
     )
     both = m.join(s, ["account", "snap"], "inner")
     c = combine(both, b0, b1)
@@ -347,8 +347,8 @@ def open_position_pnl(details: DataFrame) -> DataFrame:
     """Unrealized P&L and accrued funding of open positions per account and valuation block."""
     return details.groupBy("block", "account").agg(
         F.count(F.lit(1)).alias("positions"),
-        F.coalesce(F.try_sum(_z("profit_loss")), zero()).alias("upnl"),
-        F.coalesce(F.try_sum(_z("accrued_funding")), zero()).alias("funding"),
+        F.coalesce(F.sum(_z("profit_loss")), zero()).alias("upnl"),
+        F.coalesce(F.sum(_z("accrued_funding")), zero()).alias("funding"),
     )
 
 
@@ -409,7 +409,7 @@ def run_leaderboard_tiered(
 ) -> DataFrame:
     b0, b1, _, _ = _window(spark, source_dir, start, end)
     out = leaderboard_tiered(margin_versions(spark, source_dir), stats_versions(spark, source_dir), position_details(spark, source_dir), b0, b1)
-    return publish_json(out.orderBy(F.col("tier").desc(), "rank", "account"), f"{run_folder(spark, 'leaderboard_tiered')}/ranking")
+    return publish_json(out.orderBy(F.col("tier").desc(), "rank", "account"), f"{run_folder(spark, 'leaderboard_tiered')}/ranking", single_file=False)
 
 
 def run_leaderboard_cross_margin(
@@ -424,13 +424,13 @@ def run_leaderboard_cross_margin(
         transfers(spark, source_dir, ["abstract_account", "timestamp", "size"]),
         b0, b1, s, e,
     )
-    return publish_json(out.orderBy(F.col("tier").desc(), "rank", "account"), f"{run_folder(spark, 'leaderboard_cross_margin')}/ranking")
+    return publish_json(out.orderBy(F.col("tier").desc(), "rank", "account"), f"{run_folder(spark, 'leaderboard_cross_margin')}/ranking", single_file=False)
 
 
 def run_quest_eligibility(spark: SparkSession, source_dir: str, b0: int = DEFAULT_B0, b1: int | None = None) -> DataFrame:
     b1 = _max_header_block(spark, source_dir) if b1 is None else b1
     out = quest_eligibility(margin_versions(spark, source_dir), stats_versions(spark, source_dir), position_details(spark, source_dir), b0, b1)
-    return publish_csv(out, f"{run_folder(spark, 'quest_eligibility')}/eligible")
+    return publish_csv(out, f"{run_folder(spark, 'quest_eligibility')}/eligible", single_file=False)
 
 
 def run_quest_cross_margin(
@@ -438,7 +438,7 @@ def run_quest_cross_margin(
 ) -> DataFrame:
     b1 = _max_header_block(spark, source_dir) if b1 is None else b1
     out = quest_cross_margin(margin_versions(spark, source_dir), stats_versions(spark, source_dir), sub_account_rows(spark, source_dir), b0, b1, roster)
-    return publish_csv(out, f"{run_folder(spark, 'quest_cross_margin')}/roster")
+    return publish_csv(out, f"{run_folder(spark, 'quest_cross_margin')}/roster", single_file=False)
 
 
 def run_owner_transfer_flows(

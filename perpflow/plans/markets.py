@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 
 from perpflow.functions.measures import dec_add
-from perpflow.operators.grid import checkpoint_grid
-from perpflow.operators.reshape import asset_debts, flatten_market_summaries, pivot_markets, unpivot_markets
+from perpflow.operators.grid import pending_checkpoints
+from perpflow.operators.reshape import asset_debts, flatten_market_summaries, pivot_markets
 from perpflow.operators.relational import sort_report, with_composite_id
 from perpflow.operators.series import cumulative_asof, zero
 from perpflow.operators.upsert import upsert_by_key
@@ -89,16 +89,16 @@ def latest_markets(summaries: DataFrame) -> DataFrame:
 
 def market_pnl(summaries: DataFrame, trades_df: DataFrame, transfers_df: DataFrame) -> DataFrame:
     """Per asset: net_pnl = market_debt - net_transfers - fees_paid (2 places, half-even), plus a total row."""
-    debt = latest_markets(summaries).select("asset", "market_debt")
-    fees = trades_df.groupBy("asset").agg(F.coalesce(F.try_sum(F.coalesce("fees_paid", zero())), zero()).alias("fees_paid"))
-    flows = transfers_df.groupBy("asset").agg(F.coalesce(F.try_sum(F.coalesce("size", zero())), zero()).alias("net_transfers"))
+    debt = latest_markets(summaries).select("asset", F.coalesce("market_debt", zero()).alias("market_debt"))
+    fees = trades_df.groupBy("asset").agg(F.coalesce(F.sum(F.coalesce("fees_paid", zero())), zero()).alias("fees_paid"))
+    flows = transfers_df.groupBy("asset").agg(F.coalesce(F.sum(F.coalesce("size", zero())), zero()).alias("net_transfers"))
     joined = debt.join(flows, "asset").join(fees, "asset")
     joined = joined.withColumn("_net", dec_add(F.col("market_debt"), -F.col("net_transfers"), -F.col("fees_paid")))
     rolled = joined.rollup("asset").agg(
-        F.try_sum("market_debt").alias("market_debt"),
-        F.try_sum("net_transfers").alias("net_transfers"),
-        F.try_sum("fees_paid").alias("fees_paid"),
-        F.try_sum("_net").alias("_net"),
+        F.sum("market_debt").alias("market_debt"),
+        F.sum("net_transfers").alias("net_transfers"),
+        F.sum("fees_paid").alias("fees_paid"),
+        F.sum("_net").alias("_net"),
         F.grouping("asset").alias("_total"),
     )
     return rolled.select(
@@ -112,7 +112,7 @@ def market_pnl(summaries: DataFrame, trades_df: DataFrame, transfers_df: DataFra
 
 def market_pnl_trend(summaries: DataFrame, trades_df: DataFrame, transfers_df: DataFrame) -> DataFrame:
     """Market P&L at every summary: debt minus transfers and fees up to the summary's time."""
-    points = asset_debts(summaries).select("asset", "timestamp", "block", "market_debt")
+    points = asset_debts(summaries).select("asset", "timestamp", "block", F.coalesce("market_debt", zero()).alias("market_debt"))
     ev_t = transfers_df.select("asset", "timestamp", F.coalesce("size", zero()).alias("net_transfers"), zero().alias("fees_paid"))
     ev_f = trades_df.select("asset", "timestamp", zero().alias("net_transfers"), F.coalesce("fees_paid", zero()).alias("fees_paid"))
     sums = cumulative_asof(points, ev_t.unionByName(ev_f), "asset", "timestamp", ["net_transfers", "fees_paid"])
@@ -125,7 +125,7 @@ def market_pnl_trend(summaries: DataFrame, trades_df: DataFrame, transfers_df: D
 def market_fee_share(trades_df: DataFrame) -> DataFrame:
     """Each asset's share of all fees (window over one row per asset)."""
     fees = trades_df.where(F.col("asset").isNotNull()).groupBy("asset").agg(
-        F.coalesce(F.try_sum(F.coalesce("fees_paid", zero())), zero()).alias("fees_paid")
+        F.coalesce(F.sum(F.coalesce("fees_paid", zero())), zero()).alias("fees_paid")
     )
     total = F.sum("fees_paid").over(Window.partitionBy())
     share = F.try_divide(F.col("fees_paid").cast("double"), total.cast("double"))
@@ -142,9 +142,9 @@ def market_flow_totals(trades_df: DataFrame, transfers_df: DataFrame) -> DataFra
     )
     return t.unionByName(f).groupBy("asset").agg(
         F.sum("_tr").cast("bigint").alias("transfers"),
-        F.try_sum("_size").alias("net_transfers"),
+        F.sum("_size").alias("net_transfers"),
         F.sum("_td").cast("bigint").alias("trades"),
-        F.try_sum("_fee").alias("fees_paid"),
+        F.sum("_fee").alias("fees_paid"),
     )
 
 
@@ -162,14 +162,13 @@ def market_debt_wide(summaries: DataFrame, assets: list[str] | None = None) -> D
 
 
 def market_debt_long(summaries: DataFrame) -> DataFrame:
-    """The wide debt table back to long rows, keeping empty cells as NULL."""
-    assets = debt_assets(summaries)
-    wide = market_debt_wide(summaries, assets)
-    if not assets:
-        return wide.select(
-            "block", "timestamp", F.lit(None).cast("string").alias("asset"), F.lit(None).cast("decimal(38,18)").alias("market_debt")
-        ).where(F.lit(False))
-    return unpivot_markets(wide, ["block", "timestamp"], assets, "asset", "market_debt")
+    """One row per summary block and asset seen in any summary; cells without a debt are NULL.
+
+    The assets (one per market) are listed once, so labels never become column names.
+    """
+    assets = F.array(*[F.lit(a) for a in debt_assets(summaries)]).cast("array<string>")
+    cells = summaries.select("block", "timestamp", F.explode(assets).alias("asset"))
+    return cells.join(asset_debts(summaries).drop("timestamp"), ["block", "asset"], "left").select("block", "timestamp", "asset", "market_debt")
 
 
 # Runners: (spark, source_dir) -> DataFrame.
@@ -201,14 +200,15 @@ def run_market_debt_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_version(spark, path, DEBT_SCHEMA)
 
 
-def run_pending_checkpoints(spark: SparkSession, source_dir: str, lo: int = BACKFILL_LO, hi: int | None = None, step: int = BACKFILL_STEP) -> DataFrame:
-    """Grid blocks not yet in the debt history (by default the coarse backfill's output)."""
+def run_pending_checkpoints(
+    spark: SparkSession, source_dir: str, lo: int = BACKFILL_LO, hi: int | None = None, step: int = BACKFILL_STEP, stored: DataFrame | None = None
+) -> DataFrame:
+    """Grid blocks not yet in the debt history: ``stored``, or by default all that the coarse backfill stores."""
     summaries = _summaries(spark, source_dir)
-    if hi is None:
-        hi = _block_range(summaries)[1] or lo
-    stored = market_debt_history(summaries, BACKFILL_LO, hi, BACKFILL_STEP).select("block")
-    grid = checkpoint_grid(spark, lo, hi, step)
-    return grid.join(stored.distinct(), "block", "left_anti")
+    last = _block_range(summaries)[1]
+    if stored is None:
+        stored = market_debt_history(summaries, BACKFILL_LO, last or BACKFILL_LO, BACKFILL_STEP)
+    return pending_checkpoints(spark, lo, hi or last or lo, step, stored)
 
 
 def run_market_pnl(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,10 +71,10 @@ def key_audit_of(raw: DataFrame, name: str) -> DataFrame:
     ids = rows.groupBy("id").agg(F.sum("_m").alias("_n"), F.count(F.lit(1)).alias("_distinct_rows"))
     return ids.agg(
         F.lit(name).alias("table_name"),
-        F.sum("_n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count("id").cast("bigint").alias("id_count"),
         F.count(F.when(F.col("id").isNotNull() & (F.col("_n") > 1), F.lit(1))).cast("bigint").alias("repeated_ids"),
-        (F.sum("_n") - F.sum("_distinct_rows")).cast("bigint").alias("exact_copies"),
+        F.coalesce(F.sum("_n") - F.sum("_distinct_rows"), F.lit(0)).cast("bigint").alias("exact_copies"),
     )
 
 
@@ -128,7 +128,7 @@ def tracking_code_daily(trades_df: DataFrame) -> DataFrame:
     kept = trades_df.where(F.col("tracking_code").isNotNull())
     per = kept.groupBy("day", "tracking_code").agg(
         F.count(F.lit(1)).alias("trades"),
-        F.coalesce(F.try_sum("fees_paid"), zero()).alias("fees_paid"),
+        F.coalesce(F.sum("fees_paid"), zero()).alias("fees_paid"),
         F.coalesce(F.sum(abs_notional("size", "price")), F.lit(0.0)).alias("volume"),
     )
     daily = F.sum("fees_paid").over(Window.partitionBy("day"))

@@ -43,7 +43,7 @@ def liquidation_prices(details: DataFrame, settings: DataFrame, block: int) -> D
                 - min(max(p * |size| * fee_ratio, min_keeper_fee), max_keeper_fee)
                 - p * |size| * buffer_ratio.
     The answer is the greatest such p for a long, the least for a short,
-    NULL if none. The grid is evaluated per row with higher-order functions,
+    NULL if none, or if the market's skew scale is 0. The grid is evaluated per row with higher-order functions,
     so positions are never exploded or shuffled; settings are one row per
     market and are broadcast.
     """
@@ -59,7 +59,7 @@ def liquidation_prices(details: DataFrame, settings: DataFrame, block: int) -> D
     est = d["liquidation_price"]
 
     def remaining(p):
-        premium = size * size / F.col("skew_scale") * p * F.col("liquidation_premium_multiplier")
+        premium = F.try_divide(size * size, F.col("skew_scale")) * p * F.col("liquidation_premium_multiplier")
         keeper = F.least(F.greatest(p * F.abs(size) * F.col("liquidation_fee_ratio"), F.col("min_keeper_fee")), F.col("max_keeper_fee"))
         stakers = p * F.abs(size) * F.col("liquidation_buffer_ratio")
         return d["margin"] + d["accrued_funding"] + (p - d["last_price"]) * size - premium - keeper - stakers
@@ -128,9 +128,9 @@ def position_outcomes(positions: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_open"), F.lit(1))).alias("open"),
         F.count(F.when(closed, F.lit(1))).alias("closed"),
         F.count(F.when(F.col("is_liquidated"), F.lit(1))).alias("liquidated"),
-        F.coalesce(F.try_sum(F.when(closed, F.coalesce("pnl", zero))), zero).alias("realized_pnl"),
-        F.coalesce(F.try_sum(F.coalesce("fees_paid", zero)), zero).alias("fees_paid"),
-        F.coalesce(F.try_sum(F.coalesce("total_volume", zero)), zero).alias("total_volume"),
+        F.coalesce(F.sum(F.when(closed, F.coalesce("pnl", zero))), zero).alias("realized_pnl"),
+        F.coalesce(F.sum(F.coalesce("fees_paid", zero)), zero).alias("fees_paid"),
+        F.coalesce(F.sum(F.coalesce("total_volume", zero)), zero).alias("total_volume"),
     )
 
 

@@ -27,6 +27,7 @@ REPORT_COLUMNS = [
 # Columns each report needs; the deduplication carries only these.
 TRADE_STATS_COLUMNS = ["day", "account", "size", "price", "fees_paid"]
 ORDER_STATS_COLUMNS = ["day", "account", "size", "target_price", "status"]
+VOLUME_COLUMNS = ["day", "timestamp", "size", "price"]
 NOTIONAL_COLUMNS = ["day", "timestamp", "asset", "account", "size", "price"]
 
 
@@ -40,7 +41,7 @@ def daily_activity(events: DataFrame, account: str, notional_size: str, notional
         F.count(F.lit(1)).alias("trades"),
     ]
     if fees:
-        aggs.append(F.coalesce(F.try_sum(fees), zero()).alias("fees_paid"))
+        aggs.append(F.coalesce(F.sum(fees), zero()).alias("fees_paid"))
     per_day = events.groupBy("day").agg(*aggs)
     pairs = events.where(F.col(account).isNotNull()).select("day", F.col(account).alias("account")).distinct()
     unique = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("unique_traders"))
@@ -155,11 +156,11 @@ def run_daily_stats_notional(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_daily_volume_since(spark: SparkSession, source_dir: str, since: int | None = None) -> DataFrame:
-    return daily_volume_since(trades(spark, source_dir, NOTIONAL_COLUMNS), since)
+    return daily_volume_since(trades(spark, source_dir, VOLUME_COLUMNS), since)
 
 
 def run_trailing_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trailing_volume(trades(spark, source_dir, NOTIONAL_COLUMNS))
+    return trailing_volume(trades(spark, source_dir, VOLUME_COLUMNS))
 
 
 def run_approx_daily_unique_traders(spark: SparkSession, source_dir: str) -> DataFrame:
