@@ -68,7 +68,7 @@ def format_branches(messages: DataFrame, branches: int = 1, trained_role: str =
     whether its message is trained on. Null roles and texts are empty ones.
     """
     shared_root(messages.sparkSession)
-    one = messages.dropDuplicates(["tree", "id"])
+    one = messages.dropDuplicates(["tree", "id"]).checkpoint()
     chosen = best_branches(one.select("tree", "id", "parent", "score"), branches)
     turn = F.concat(F.lit(TURN), escape("role"), F.lit(TEXT), escape("text"), F.lit(END))
     turns = chosen.join(one.select("tree", "id", turn.alias("turn"), F.coalesce(F.col("role") == trained_role, F.lit(False)).alias("trained")), ["tree", "id"])
