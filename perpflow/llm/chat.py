@@ -55,7 +55,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("depth"), "id")
     path = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches).select("tree", "rank", "id")
     # From the longest jump down, each adds the ancestors that are as far from those found so far.
-    for hop in reversed(hops[:-1] if len(hops) > 1 else []):
+    # Every step uses the path twice, so without checkpoints the plan would double each time.
+    for hop in reversed(hops[:-1]):
+        path = path.checkpoint()
         path = path.unionByName(path.join(hop.where("up is not null"), ["tree", "id"]).select("tree", "rank", F.col("up").alias("id")))
     return path.join(rooted.select("tree", "id", "depth"), ["tree", "id"]).select("tree", "rank", "depth", "id")
 
