@@ -30,10 +30,10 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
-def _jumped(nodes: DataFrame) -> DataFrame:
+def _jumped(open_: DataFrame, nodes: DataFrame) -> DataFrame:
     """Replaces each open jump by one twice as far and adds up what lies between."""
     far = nodes.select("tree", F.col("id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("score").alias("_score"))
-    return nodes.join(far, ["tree", "up"], "left").select("tree", "id", F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"))
+    return open_.join(far, ["tree", "up"]).select("tree", "id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("score") + F.col("_score")).alias("score"))
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -46,19 +46,20 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     shared_root(messages.sparkSession)
     known = messages.select("tree", F.col("id").alias("parent"), F.col("id").alias("up"))
     nodes = messages.join(known, ["tree", "parent"], "left").select("tree", "id", "up", F.lit(1).cast("bigint").alias("depth"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")).checkpoint()
-    hops, size = [nodes.select("tree", "id", "up")], nodes.count()
-    while 1 << len(hops) <= 2 * size and nodes.where("up is not null").take(1):
-        nodes = _jumped(nodes).checkpoint()
-        hops.append(nodes.select("tree", "id", "up"))
-    rooted = nodes.where("up is null")
-    leaves = rooted.join(hops[0].select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti")
+    size, rooted, open_, hops = nodes.count(), nodes.where("up is null"), nodes.where("up is not null"), []
+    # Messages that have reached their root rest; only the others jump on. Those in a circle would do so for ever.
+    while 1 << len(hops) <= size and open_.take(1):
+        hops.append(open_.select("tree", "id", "up"))
+        nodes = _jumped(open_, rooted.unionByName(open_)).checkpoint()
+        rooted, open_ = rooted.unionByName(nodes.where("up is null")), nodes.where("up is not null")
+    leaves = rooted.join(hops[0].select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti") if hops else rooted
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("depth"), "id")
     path = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches).select("tree", "rank", "id")
     # From the longest jump down, each adds the ancestors that are as far from those found so far.
     # Every step uses the path twice, so without checkpoints the plan would double each time.
-    for hop in reversed(hops[:-1]):
+    for hop in reversed(hops):
         path = path.checkpoint()
-        path = path.unionByName(path.join(hop.where("up is not null"), ["tree", "id"]).select("tree", "rank", F.col("up").alias("id")))
+        path = path.unionByName(path.join(hop, ["tree", "id"]).select("tree", "rank", F.col("up").alias("id")))
     return path.join(rooted.select("tree", "id", "depth"), ["tree", "id"]).select("tree", "rank", "depth", "id")
 
 
