@@ -15,6 +15,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def bound_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Sends texts to Python workers in Arrow batches of ``rows``, unless the session has a setting of its own.
+
+    Spark's default of 10,000 rows is meant for numbers. That many texts take tens of
+    MB, which the executor and its workers hold several times over.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(rows))
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of an id's decimal text modulo ``divisor``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % divisor

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perpflow.llm.common import blocks_of
+from perpflow.llm.common import blocks_of, bound_batches
 from perpflow.session import shared_root
 
 #: A-Z become a-z; of the other ASCII characters only digits and a-z belong to words.
@@ -159,6 +159,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_
     time: a larger benchmark is searched in several passes over checkpointed rows.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
     out = docs.select(*kept)
     for i, items in enumerate(_pattern_blocks(benchmark, window, item_column, item_text_column, block_bytes)):

@@ -19,13 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpflow.llm.common import blocks_of, sampled_share
+from perpflow.llm.common import blocks_of, bound_batches, sampled_share
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 ORDERS = (2, 3, 4)
 #: Characters whose n-grams, and whose word scores, are held at a time.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 BATCH_CHARS = 1 << 23
 SMOOTHING = 0.5
 #: First code points of script ranges and their scripts; letters elsewhere belong to script 0.
@@ -164,6 +164,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
     language and n-gram bucket that occurs. Without any labelled text, the model
     knows no language and finds every text undetermined.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang_column).count().collect()}
     if not sizes:
@@ -206,6 +207,7 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str, pena
     are exclusive and count code points. A word in a script that no language was
     learned in is scored for all of them.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, spans array<struct<start: int, end: int, lang: string>>")

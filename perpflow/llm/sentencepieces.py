@@ -18,6 +18,8 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from perpflow.llm.common import bound_batches
+
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 CHUNKS = re.compile(r" +[^ \n]*|\n[^ \n]*")
 #: Texts that normalizers change: a ligature, a full-width letter, an accent apart, spaces in a row, at the ends, a wide one.
@@ -117,6 +119,7 @@ def encode_pieces(spark: SparkSession, text: Column | str, model_path: str) -> C
     The model file is read where the job is started and sent to the tasks (a few
     MB). Null and empty texts have no ids and decode to an empty text.
     """
+    bound_batches(spark)
     with open(model_path, "rb") as file:
         encoder = spark.sparkContext.broadcast(Encoder(file.read()))
 

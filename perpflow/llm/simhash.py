@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perpflow.llm.common import bound_batches
 from perpflow.llm.components import Groups, connected_components
 from perpflow.session import shared_root
 
@@ -186,6 +187,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     other, as with any fingerprint of few bits.
     """
     shared_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     coded = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), fingerprint(text_column, shingle_words).alias("code")).checkpoint()
     first = coded.groupBy("code").agg(F.min("id").alias("first")).checkpoint()
     roots = connected_components(linked_fingerprints(first.select("code"), distance, node_size))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpflow.llm.common import blocks_of, sampled_share
+from perpflow.llm.common import blocks_of, bound_batches, sampled_share
 from perpflow.llm.language import BLOCK_CHARS, split_words
 
 BITS = 18
@@ -81,7 +81,7 @@ class ToxicityModel:
 def _distinct_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text and word number of each word, and the buckets of the distinct words with where they begin."""
     text, keys, grams, sizes, known = [], [], [], [], np.zeros(0, np.uint32)
-    for lo, hi in blocks_of(texts, BLOCK_CHARS // 4):
+    for lo, hi in blocks_of(texts, BLOCK_CHARS):
         b = subword_bags(texts[lo:hi])
         text.append((b.text + lo).astype(np.int32))
         keys.append(b.key)
@@ -156,6 +156,7 @@ def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column:
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str) -> Column:
     """The score of a text column, 0 to 1; null counts as empty."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
