@@ -7,11 +7,11 @@ without partition, which is fine at a few thousand rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perpflow.functions.measures import SECONDS_PER_DAY, abs_notional, day_of, day_start
-from perpflow.operators.series import zero, first_seen_counts, running_sum, trailing_rows_sum
+from perpflow.operators.series import zero, running_sum, trailing_rows_sum
 from perpflow.plans.common import latest_orders, trades
 from perpflow.session import run_folder
 from perpflow.sources.sinks import publish_json
@@ -34,22 +34,24 @@ NOTIONAL_COLUMNS = ["day", "timestamp", "asset", "account", "size", "price"]
 def daily_activity(events: DataFrame, account: str, notional_size: str, notional_price: str, fees: str | None) -> DataFrame:
     """Per UTC day: volume, count, fees (optional), unique and cumulative accounts.
 
-    ``events`` has ``day`` and ``account``; NULL accounts are not traders.
+    ``events`` has ``day`` and ``account``; NULL accounts are not traders. The
+    events are read once and summed per (day, account); all else follows from
+    those sums.
     """
-    aggs = [
-        F.coalesce(F.sum(abs_notional(notional_size, notional_price)), F.lit(0.0)).alias("volume"),
-        F.count(F.lit(1)).alias("trades"),
+    sums = [F.sum(abs_notional(notional_size, notional_price)).alias("volume"), F.count(F.lit(1)).alias("trades")]
+    if fees:
+        sums.append(F.sum(fees).alias("fees_paid"))
+    per_account = events.groupBy("day", F.col(account).alias("account")).agg(*sums)
+    first_day = F.min("day").over(Window.partitionBy("account"))
+    totals = [
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
+        F.sum("trades").alias("trades"),
+        F.count("account").alias("unique_traders"),
+        F.count_if(F.col("account").isNotNull() & (F.col("day") == F.col("first_day"))).alias("new_count"),
     ]
     if fees:
-        aggs.append(F.coalesce(F.sum(fees), zero()).alias("fees_paid"))
-    per_day = events.groupBy("day").agg(*aggs)
-    pairs = events.where(F.col(account).isNotNull()).select("day", F.col(account).alias("account")).distinct()
-    unique = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("unique_traders"))
-    new = first_seen_counts(pairs, "account", "day")
-    days = per_day.join(unique, "day", "left").join(new, "day", "left")
-    days = days.withColumn("unique_traders", F.coalesce("unique_traders", F.lit(0)).cast("bigint")).withColumn(
-        "new_count", F.coalesce("new_count", F.lit(0)).cast("bigint")
-    )
+        totals.append(F.coalesce(F.sum("fees_paid"), zero()).alias("fees_paid"))
+    days = per_account.withColumn("first_day", first_day).groupBy("day").agg(*totals)
     days = running_sum(days, "day", {"cumulative_trades": "trades", "cumulative_traders": "new_count"})
     days = days.withColumn("timestamp", (F.unix_date("day").cast("bigint") * F.lit(SECONDS_PER_DAY)))
     cols = ["timestamp", "day", "volume", "trades"] + (["fees_paid"] if fees else []) + [

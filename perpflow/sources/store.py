@@ -54,15 +54,16 @@ def write_version(
     ``cluster_by``): each task then covers a contiguous slice and writes to
     one or two partition folders, instead of every task writing a small file
     into every folder; a very large day is still split over several tasks.
-    The number of ranges is the session's default parallelism, so all cores
-    write even when adaptive execution would merge a small input into a
-    few tasks.
+    There are as many ranges as shuffle partitions, which a session sizes for
+    its data, and at least one per core: adaptive execution would merge a small
+    input into a few tasks with hundreds of folders each.
     """
     path = f"{root.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     if partition_by:
         keys = [partition_by] + ([cluster_by] if cluster_by and cluster_by in df.columns else [])
-        # One range per core: every core writes its own run of partition folders.
-        df = df.repartitionByRange(df.sparkSession.sparkContext.defaultParallelism, *keys)
+        spark = df.sparkSession
+        ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        df = df.repartitionByRange(ranges, *keys)
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(partition_by)
