@@ -25,8 +25,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version of a stored table, or None."""
+def current_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """Path of the newest committed version of a stored table, or None.
+
+    With ``before``, a version path of any table, only versions begun earlier than that one count.
+    """
+    limit = before.rsplit("/", 1)[-1] if before else None
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return None
@@ -36,6 +40,8 @@ def current_version(spark: SparkSession, root: str) -> str | None:
         reverse=True,
     )
     for name in names:
+        if limit and name >= limit:
+            continue
         if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
             return f"{root}/{name}"
     return None

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from perpflow.functions.measures import abs_notional
+from perpflow.functions.measures import abs_notional, day_of
 from perpflow.operators.upsert import newest_version_upsert
 from perpflow.plans.common import latest_typed
 from perpflow.plans.warehouse import stored_schema
 from perpflow.session import run_folder
 from perpflow.sources import store
-from perpflow.sources.specs import ENTITY_SPECS, EntitySpec
+from perpflow.sources.specs import ENTITY_SPECS, EntitySpec, decode_entity
 
 DAILY_VOLUME_COLUMNS = ("day", "trades", "volume")
 
@@ -143,15 +143,23 @@ def daily_volume_stream(
     repeated copies); then only the days the batch touched are recomputed
     from that table - partition pruning reads just those days - and replace
     their rows in the daily table. No unbounded streaming state is kept.
+    A trade may move to another day, so the days that the batch's trades had
+    when the daily table was last written are touched too.
     """
     spec = ENTITY_SPECS["trades"]
 
     def refresh_days(batch: DataFrame, trades_path: str) -> None:
         s = batch.sparkSession
-        touched = [r[0] for r in latest_typed(batch, spec).select("day").distinct().collect()]
+        stored_trades = store.read_version(s, trades_path, stored_schema(spec))
+        days = batch.select(day_of("timestamp").alias("day"))
+        if last := store.current_version(s, daily_root):
+            # After a crash between the two writes, this is still the version that the daily table was made from.
+            known = store.read_version(s, store.current_version(s, trades_path.rsplit("/", 1)[0], before=last), stored_schema(spec))
+            ids = decode_entity(batch, spec).select(spec.key)
+            days = days.unionByName(known.join(ids, spec.key, "left_semi").select("day"))
+        touched = [r[0] for r in days.distinct().collect()]
         if not touched:
             return
-        stored_trades = store.read_version(s, trades_path, stored_schema(spec))
         fresh = daily_volume_of(stored_trades.where(F.col("day").isin(touched)))
         schema = fresh.schema
         daily = store.read_current_or_empty(s, daily_root, schema)

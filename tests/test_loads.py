@@ -11,7 +11,7 @@ from perpflow.plans.warehouse import backfill_table, refresh_table, stored_schem
 from perpflow.sources import store
 from perpflow.sources.specs import ENTITY_SPECS, TRADES
 from perpflow.sources.tables import read_landed
-from perpflow.streaming.refresh import refresh_stream, stored_table
+from perpflow.streaming.refresh import daily_volume_stream, refresh_stream, stored_table
 
 UTC = dt.timezone.utc
 
@@ -146,3 +146,23 @@ def test_refresh_over_any_split_equals_backfill(spark, odd_dir, scratch, name, q
     got = stored_view(spark, path, spec)
     want = typed_table(spark, odd_dir, name)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_volume_follows_late_and_moved_trades(spark, scratch):
+    day = 86_400
+    one = str(10**18)
+    batches = [
+        [("0x1", 10 * day, one, 1), ("0x2", 10 * day + 5, one, 1), ("0x3", 11 * day, one, 1)],
+        [("0x4", 12 * day, one, 2), ("0x2", 10 * day + 5, one, 2)],  # a repeated copy
+        [("0x5", 9 * day, one, 3)],  # a late trade
+        [("0x3", 12 * day, one, 4)],  # a trade that moves, and leaves its day empty
+    ]
+    feed = os.path.join(scratch, "feed")
+    roots = [os.path.join(scratch, n) for n in ("trades", "daily", "checkpoint")]
+    for rows in batches:  # every batch is a restart
+        _landed_trades(spark, rows).coalesce(1).write.mode("append").parquet(feed)
+        daily_volume_stream(spark, feed, *roots, file_glob="*.parquet").awaitTermination()
+    got = spark.read.parquet(store.current_version(spark, roots[1])).orderBy("day").collect()
+    assert [((r.day - dt.date(1970, 1, 1)).days, r.trades) for r in got] == [(9, 1), (10, 2), (12, 2)]
+    # The made-up trades have a size of 1 and the smallest price there is.
+    assert [r.volume for r in got] == pytest.approx([1e-18, 2e-18, 2e-18], rel=1e-9, abs=0)
