@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def bound_batches(spark: SparkSession, rows: int = 2000) -> None:
+def bound_batches(spark: SparkSession, rows: int = 500) -> None:
     """Sends texts to Python workers in Arrow batches of ``rows``, unless the session has a setting of its own.
 
     Spark's default of 10,000 rows is meant for numbers. That many texts take tens of

@@ -26,7 +26,7 @@ BUCKETS = 1 << 16
 ORDERS = (2, 3, 4)
 #: Characters whose n-grams, and whose word scores, are held at a time.
 BLOCK_CHARS = 1 << 18
-BATCH_CHARS = 1 << 23
+BATCH_CHARS = 1 << 21
 SMOOTHING = 0.5
 #: First code points of script ranges and their scripts; letters elsewhere belong to script 0.
 SCRIPTS = (

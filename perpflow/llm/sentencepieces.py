@@ -44,7 +44,7 @@ class Encoder:
     ``table_rows``; once it is full, other chunks are segmented once per text.
     """
 
-    def __init__(self, model: bytes, table_rows: int = 200_000) -> None:
+    def __init__(self, model: bytes, table_rows: int = 100_000) -> None:
         self.model, self.table_rows = model, table_rows
 
     def __reduce__(self):
