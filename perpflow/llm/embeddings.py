@@ -1,12 +1,13 @@
 """Near-duplicate embeddings by a robust-pruned flat graph.
 
 Vectors with equal labels are compared by cosine. A label's vectors lie in one or more
-regions of bounded size, each searched by one task. In a region, overlapping cluster
+regions. The vectors at home in a region and those that search it are cut into blocks of
+bounded size, and each task searches one block for another. In a task, overlapping cluster
 shards give every vector its nearest neighbours, of which robust pruning keeps those that
 lead in different directions; the shards' lists are united into one flat graph. A greedy
 search from the shards' medoids leads each query to its surroundings, and from there the
 range grows for as long as vectors within the threshold turn up. Every link is verified in
-double precision, and a sample is compared with all vectors of the region: where less is
+double precision, and a sample is compared with all vectors of the block: where less is
 found than asked for, the search is repeated with more width, and in the end with all.
 """
 
@@ -27,6 +28,7 @@ from perpflow.session import shared_root
 SHARD = 512
 DEGREE = 24
 QUERIES = 512
+TASK = ("region", "home_block", "asked_block")
 
 
 def centres(unit: np.ndarray, count: int, rounds: int = 6, seed: int = 1) -> np.ndarray:
@@ -132,34 +134,37 @@ def range_search(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queri
 
 def _region_task(threshold: float, recall: float, width: int, audited: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links of one region: per query the vectors found (copies counted) and one neighbour of each group."""
+        """Links of one task: per query the vectors found (copies counted), if any, and one neighbour of each group."""
         rows = rows.sort_values(["home", "id"], ascending=[False, True], ignore_index=True)
         unit = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
         unit /= np.abs(unit).max(axis=1, keepdims=True)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
         home = unit[: rows["home"].sum()]
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        graph, medoids = flat_graph(home) if len(home) else (None, None)
-        sample = np.random.default_rng(0).choice(len(unit), min(audited, len(unit)), replace=False)
+        asked = np.flatnonzero(rows["asked"])
+        if not len(home) or not len(asked):
+            return pd.DataFrame({"id": [], "other": [], "found": []}, dtype=np.int64)
+        graph, medoids = flat_graph(home)
+        sample = np.random.default_rng(0).choice(asked, min(audited, len(asked)), replace=False)
         truth = unit[sample] @ home.T >= threshold
         beam = width
-        while len(home) and beam < len(home):
+        while beam < len(home):
             found = range_search(home, graph, medoids, unit[sample], threshold, beam)
             if (found & truth).sum() >= recall * truth.sum():
                 break
             beam *= 4
-        groups, links, count = Groups(len(unit)), [], np.zeros(len(unit), np.int64)
-        for i in range(0, len(unit) if len(home) else 0, QUERIES):
-            some = unit[i : i + QUERIES]
-            hit = range_search(home, graph, medoids, some, threshold, beam) if beam < len(home) else some @ home.T >= threshold
-            own = np.arange(i, min(i + QUERIES, len(home)))
-            hit[own - i, own] = False
-            count[i : i + QUERIES] = hit @ copies[: len(home)]
+        groups, count = Groups(len(unit)), np.zeros(len(unit), np.int64)
+        for i in range(0, len(asked), QUERIES):
+            at = asked[i : i + QUERIES]
+            hit = range_search(home, graph, medoids, unit[at], threshold, beam) if beam < len(home) else unit[at] @ home.T >= threshold
+            own = np.flatnonzero(at < len(home))
+            hit[own, at[own]] = False
+            count[at] = hit @ copies[: len(home)]
             row, node = np.nonzero(hit)
-            groups.link(row + i, node)
-        moved = np.flatnonzero(groups.label != np.arange(len(unit)))
+            groups.link(at[row], node)
+        linked, moved = np.flatnonzero(count), np.flatnonzero(groups.label != np.arange(len(unit)))
         links = pd.DataFrame({"id": ids[moved], "other": ids[groups.label[moved]], "found": 0})
-        return pd.concat([pd.DataFrame({"id": ids, "other": ids, "found": count}), links], ignore_index=True)
+        return pd.concat([pd.DataFrame({"id": ids[linked], "other": ids[linked], "found": count[linked]}), links], ignore_index=True)
 
     return search
 
@@ -172,14 +177,16 @@ class Regions:
 
 
 def _placed(vectors: DataFrame, threshold: float, region_size: int, sampled: int) -> DataFrame:
-    """Rows by region: each vector once at home, and as a visitor wherever a link may lead.
+    """Rows by task (``region, home_block, asked_block``): each vector meets all vectors at home where a link may lead.
 
-    If x and y are at most d apart and y is nearest to centre c, then x is at most
+    A vector is at ``home`` in one region and is ``asked`` there and in others. If x and y are at most d apart and y is nearest to centre c, then x is at most
     d * |own centre - c| farther from c than from its own centre, so no link is lost.
+    Of each region, one task has about ``region_size`` vectors at home and as many asked
+    ones at most, however many visit it and however alike they are.
     """
     large = {(r["label"], r["size"]): r["count"] for r in vectors.groupBy("label", "size").count().where(F.col("count") > region_size).collect()}
     if not large:
-        return vectors.withColumn("region", F.lit(0)).withColumn("home", F.lit(True))
+        return vectors.select("*", *[F.lit(0).alias(c) for c in TASK], F.lit(True).alias("home"), F.lit(True).alias("asked"))
     drawn = vectors.where(sampled_share(sum(large.values()), sampled, F.col("id"))).select("label", "size", "embedding").toPandas()
     known: dict[tuple, np.ndarray] = {}
     for key, own in drawn.groupby(["label", "size"])["embedding"]:
@@ -204,8 +211,18 @@ def _placed(vectors: DataFrame, threshold: float, region_size: int, sampled: int
             out.append([best, *[int(i) for i in np.flatnonzero(open_) if i != best]])
         return pd.Series(out)
 
-    placed = vectors.withColumn("regions", regions("label", "size", "embedding"))
-    return placed.select("*", F.posexplode("regions").alias("_at", "region")).withColumn("home", F.col("_at") == 0).drop("regions", "_at")
+    placed = vectors.withColumn("regions", regions("label", "size", "embedding")).checkpoint()
+    at = [F.posexplode("regions").alias("_at", "region")]
+    blocks = lambda rows: F.ceil(rows / region_size).cast("int")
+    sizes = placed.select("label", "size", *at).groupBy("label", "size", "region").agg(blocks(F.count_if(F.col("_at") == 0)).alias("homes"), blocks(F.count("*")).alias("askers"))
+    # One row per region; those where no vector is at home have nothing to find.
+    visits = placed.select(*vectors.columns, *at).join(F.broadcast(sizes.where("homes > 0")), ["label", "size", "region"])
+    own_home, own_asked = (F.pmod(F.xxhash64("id"), F.col(c)).cast("int") for c in ("homes", "askers"))
+    at_home = F.col("_at") == 0
+    task = lambda home_block, asked_block, home, asked: F.struct(home_block.alias("home_block"), asked_block.alias("asked_block"), home.alias("home"), asked.alias("asked"))
+    asks = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda i: task(i, own_asked, at_home & (i == own_home), F.lit(True)))
+    waits = F.transform(F.filter(F.sequence(F.lit(0), F.col("askers") - 1), lambda i: at_home & (i != own_asked)), lambda i: task(own_home, i, F.lit(True), F.lit(False)))
+    return visits.select(*vectors.columns, "region", F.explode(F.concat(asks, waits)).alias("_task")).select(*vectors.columns, "region", "_task.*")
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.98, width: int = 24, audited: int = 64, region_size: int = 8192, sampled: int = 20_000) -> DataFrame:
@@ -216,7 +233,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
     vector with that id is kept. Vectors without a label, of different lengths, or
     that are null, zero or hold null or non-finite numbers link with nothing. Equal
     vectors are searched once. Region centres are fitted on up to about ``sampled``
-    vectors; ``audited`` queries of each region measure the recall.
+    vectors; ``audited`` queries of each task measure the recall.
     """
     spark = vectors.sparkSession
     shared_root(spark)
@@ -225,10 +242,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
     distinct = rows.where("sound").groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     distinct = distinct.select(F.monotonically_increasing_id().alias("id"), "first", "copies", "label", F.size("embedding").alias("size"), "embedding").checkpoint()
     placed = _placed(distinct.select("id", "copies", "label", "size", "embedding"), threshold, region_size, sampled)
-    found = placed.groupBy("label", "size", "region").applyInPandas(_region_task(threshold, recall, width, audited), "id bigint, other bigint, found bigint").checkpoint()
+    found = placed.groupBy("label", "size", *TASK).applyInPandas(_region_task(threshold, recall, width, audited), "id bigint, other bigint, found bigint").checkpoint()
     counts = found.groupBy("id").agg(F.sum("found").alias("found"))
     roots = connected_components(found.where("id != other").select(F.col("id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "id")
-    labelled = distinct.join(counts, "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    labelled = distinct.join(counts, "id", "left").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).withColumn("found", F.coalesce("found", F.lit(0)))
     named = labelled.join(labelled.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     facts = named.select("label", "embedding", (F.col("found") + F.col("copies") - 1).alias("n_links"), "component_id")
     linked = rows.where("sound").join(facts, ["label", "embedding"]).select("vec_id", "n_links", "component_id")

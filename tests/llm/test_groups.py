@@ -102,6 +102,21 @@ def test_vector_links_equal_all_pairs(spark, region_size):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_tasks_of_large_labels_are_bounded_and_meet_all_links(spark):
+    rng = np.random.default_rng(8)
+    # Directions spread evenly visit nearly every region; the near copies all live in one.
+    unit = np.concatenate([rng.normal(size=(600, 16)), rng.normal(size=16) + rng.normal(size=(300, 16)) * 0.01])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, 1, 1, 16, v.tolist()) for i, v in enumerate(unit)], "id long, copies long, label int, size int, embedding array<double>")
+    rows = embeddings._placed(table, 0.93, 100, 20_000).drop("embedding").toPandas()
+    met = np.zeros((900, 900), int)
+    for _, task in rows.groupby([c for c in rows.columns if c not in ("id", "copies", "home", "asked")]):
+        assert len(task) <= 2 * 150
+        met[np.ix_(task["id"][task["asked"]], task["id"][task["home"]])] += 1
+    assert met.max() == 1
+    assert met[unit @ unit.T >= 0.93].all()
+
+
 def test_graph_search_finds_nine_tenths(spark):
     rng = np.random.default_rng(6)
     centres_ = rng.normal(size=(150, 32))
