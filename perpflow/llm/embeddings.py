@@ -7,8 +7,9 @@ shards give every vector its nearest neighbours, of which robust pruning keeps t
 lead in different directions; the shards' lists are united into one flat graph. A greedy
 search from the shards' medoids leads each query to its surroundings, and from there the
 range grows for as long as vectors within the threshold turn up. Every link is verified in
-double precision, and a sample is compared with all vectors of the block: where less is
-found than asked for, the search is repeated with more width, and in the end with all.
+double precision, and a sample of vectors that have partners is compared with the whole
+block: where less is found than asked for, the search is repeated with more width, and in
+the end with all.
 """
 
 from __future__ import annotations
@@ -132,6 +133,35 @@ def range_search(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queri
     return hit
 
 
+def _without_self(hit: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``hit`` of the vectors at the positions ``at``, no longer matching themselves."""
+    own = np.flatnonzero(at < hit.shape[1])
+    hit[own, at[own]] = False
+    return hit
+
+
+def audited_graph(unit: np.ndarray, home: np.ndarray, asked: np.ndarray, threshold: float, recall: float, width: int, audited: int) -> tuple[np.ndarray | None, np.ndarray | None, int]:
+    """Graph and medoids of ``home``, the first vectors of ``unit``, and the search width that finds enough.
+
+    Up to ``audited`` of the vectors ``asked`` that have a partner besides themselves are
+    searched both ways, and each counts alike, however many partners it has. A width of
+    ``len(home)`` stands for comparing with all, as where too few have a partner to tell.
+    """
+    drawn = np.random.default_rng(0).permutation(asked)[: 8 * audited]
+    truth = _without_self(unit[drawn] @ home.T >= threshold, drawn)
+    some = np.flatnonzero(truth.any(axis=1))[:audited]
+    if len(some) < audited or width >= len(home):
+        return None, None, len(home)
+    drawn, truth = drawn[some], truth[some]
+    graph, medoids = flat_graph(home)
+    while width < len(home):
+        found = range_search(home, graph, medoids, unit[drawn], threshold, width) & truth
+        if (found.sum(axis=1) / truth.sum(axis=1)).mean() >= recall:
+            break
+        width *= 4
+    return graph, medoids, min(width, len(home))
+
+
 def _region_task(threshold: float, recall: float, width: int, audited: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         """Links of one task: per query the vectors found (copies counted), if any, and one neighbour of each group."""
@@ -144,21 +174,12 @@ def _region_task(threshold: float, recall: float, width: int, audited: int) -> C
         asked = np.flatnonzero(rows["asked"])
         if not len(home) or not len(asked):
             return pd.DataFrame({"id": [], "other": [], "found": []}, dtype=np.int64)
-        graph, medoids = flat_graph(home)
-        sample = np.random.default_rng(0).choice(asked, min(audited, len(asked)), replace=False)
-        truth = unit[sample] @ home.T >= threshold
-        beam = width
-        while beam < len(home):
-            found = range_search(home, graph, medoids, unit[sample], threshold, beam)
-            if (found & truth).sum() >= recall * truth.sum():
-                break
-            beam *= 4
+        graph, medoids, beam = audited_graph(unit, home, asked, threshold, recall, width, audited)
         groups, count = Groups(len(unit)), np.zeros(len(unit), np.int64)
         for i in range(0, len(asked), QUERIES):
             at = asked[i : i + QUERIES]
             hit = range_search(home, graph, medoids, unit[at], threshold, beam) if beam < len(home) else unit[at] @ home.T >= threshold
-            own = np.flatnonzero(at < len(home))
-            hit[own, at[own]] = False
+            _without_self(hit, at)
             count[at] = hit @ copies[: len(home)]
             row, node = np.nonzero(hit)
             groups.link(at[row], node)
@@ -233,7 +254,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
     vector with that id is kept. Vectors without a label, of different lengths, or
     that are null, zero or hold null or non-finite numbers link with nothing. Equal
     vectors are searched once. Region centres are fitted on up to about ``sampled``
-    vectors; ``audited`` queries of each task measure the recall.
+    vectors; ``audited`` vectors with partners
+    measure the recall of each task.
     """
     spark = vectors.sparkSession
     shared_root(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -117,6 +118,21 @@ def test_tasks_of_large_labels_are_bounded_and_meet_all_links(spark):
     assert met[unit @ unit.T >= 0.93].all()
 
 
+@pytest.mark.parametrize("crowd", ["visitors without partners", "near copies"])
+def test_links_of_few_are_found_among_many(crowd):
+    rng = np.random.default_rng(9)
+    first = rng.normal(size=(400, 24))
+    home = np.concatenate([first, first + rng.normal(size=first.shape) * 0.1])
+    more = rng.normal(size=(30_000, 24)) if crowd == "visitors without partners" else rng.normal(size=24) + rng.normal(size=(300, 24)) * 0.01
+    unit = np.concatenate([home, more])
+    at_home = np.arange(len(unit)) < (800 if crowd == "visitors without partners" else len(unit))
+    rows = pd.DataFrame({"id": np.arange(len(unit)), "copies": 1, "embedding": list(unit), "home": at_home, "asked": True})
+    found = embeddings._region_task(0.93, 0.98, 1, 16)(rows).groupby("id")["found"].sum()
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    truth = (unit[:800] @ unit[at_home].T >= 0.93).sum(axis=1) - 1
+    assert found.reindex(range(800), fill_value=0).sum() >= 0.95 * truth.sum() > 0
+
+
 def test_graph_search_finds_nine_tenths(spark):
     rng = np.random.default_rng(6)
     centres_ = rng.normal(size=(150, 32))
