@@ -26,7 +26,8 @@ def payload_digest(data: Column) -> Column:
 
 
 def _record(kind: str, *headers: tuple[str, Column], content: Column | None = None) -> Column:
-    lines = [F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in headers]
+    """A record up to its last line end; headers that are null are left out."""
+    lines = [F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit("")) for name, value in headers]
     size = F.octet_length(content) if content is not None else F.lit(0)
     return F.concat(F.lit(f"{VERSION}WARC-Type: {kind}\r\n"), *lines, F.lit("Content-Length: "), size.cast("string"), F.lit("\r\n\r\n"), content if content is not None else F.lit(""), F.lit("\r\n"))
 
@@ -34,28 +35,36 @@ def _record(kind: str, *headers: tuple[str, Column], content: Column | None = No
 def write_archive(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", least_bytes: int = 0) -> None:
     """Writes one record per page to a new folder ``path``.
 
-    Of pages with equal payloads of ``least_bytes`` or more, the one with the
-    smallest id is a response and the others are revisits that refer to it. Null
-    payloads are empty; a null url is left empty. Ids must be there and be unique.
+    Of pages with equal payloads of ``least_bytes`` or more, one with the smallest
+    id is a response and the others are revisits that refer to it, also where an id
+    stands more than once. Null payloads are empty; a null url is left empty. A page
+    with a null id has a record without one, and no other page refers to it.
     """
     spark = pages.sparkSession
     shared_root(spark)
     payload = F.coalesce(payload_column, F.lit(""))
-    digests = pages.select(F.col(id_column).alias("id"), payload_digest(payload).alias("digest"), F.octet_length(payload).alias("bytes")).checkpoint()
-    shared = digests.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Only pages that repeat another are joined to the payloads; the checkpoint tells Spark how many they are.
-    revisits = digests.where(F.col("bytes") >= least_bytes).join(shared, "digest").where("id != first").select("id", "first")
+    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"), payload_digest(payload).alias("digest"))
+    digests = rows.select("id", "url", "digest", F.octet_length("payload").alias("bytes"), F.monotonically_increasing_id().alias("row")).checkpoint().where(F.col("bytes") >= least_bytes)
+    best = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "row", "url"))).alias("best")
+    shared = digests.groupBy("digest").agg(best, F.count("*").alias("n")).where("n > 1 and best is not null")
+    # Revisits need no payload. Only pages that repeat another are joined to the payloads; the stored table tells Spark how many they are.
+    revisits = digests.join(shared, "digest").where("row != best.row").select("id", "url", "digest", F.col("best.id").alias("first"), F.col("best.url").alias("first_url"))
     folder = f"{path}-revisits"
     revisits.write.parquet(folder)
     again = spark.read.schema(revisits.schema).parquet(folder)
-    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload")).join(again, "id", "left")
+    gone = again.select(F.col("id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    responses = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left_anti")
+    twice = again.where("id = first").select("id", "digest", F.col("first_url").alias("url")).distinct()
+    if twice.take(1):
+        one = rows.drop("url").join(twice, ["id", "digest"]).groupBy("id", "url", "digest").agg(F.first("payload").alias("payload"))
+        responses = responses.unionByName(one)
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     target = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", "%0A")
-    common = [("WARC-Record-ID", urn("id")), ("WARC-Target-URI", target), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(F.col("payload"))))]
+    common = [("WARC-Record-ID", urn("id")), ("WARC-Target-URI", target), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")))]
     response = _record("response", *common, content=F.col("payload"))
     revisit = _record("revisit", *common, ("WARC-Refers-To", urn("first")), ("WARC-Profile", F.lit(PROFILE)))
     # The writer ends each row with the line end that closes its record.
-    rows.select(F.when(F.col("first").isNull(), response).otherwise(revisit).alias("value")).write.option("lineSep", "\r\n").text(path)
+    responses.select(response.alias("value")).unionByName(again.select(revisit.alias("value"))).write.option("lineSep", "\r\n").text(path)
 
 
 def reachable(links: DataFrame) -> DataFrame:
@@ -97,6 +106,7 @@ def _parsed(records: DataFrame) -> DataFrame:
     head = records.withColumn("head", F.substring_index("value", "\r\n\r\n", 1))
     sized = head.withColumn("body", F.octet_length("head") + 4).withColumn("length", F.expr("try_cast(regexp_extract(head, '(?i)(?:^|\\r\\n)Content-Length: *([0-9]+)', 1) as bigint)"))
     payload = F.substring(F.col("value").cast("binary"), F.col("body") + 1, F.col("length").cast("int"))
+    named = F.coalesce(F.regexp_extract(_header("WARC-Payload-Digest"), "^sha1:(.*)", 1), F.lit(""))
     return sized.select(
         *[c for c in records.columns if c != "value"],
         (F.octet_length("value") + F.lit(len(VERSION))).cast("bigint").alias("size"),
@@ -106,15 +116,15 @@ def _parsed(records: DataFrame) -> DataFrame:
         _header("WARC-Target-URI").alias("url"),
         _header("WARC-Type").alias("record_type"),
         F.col("length").alias("payload_bytes"),
-        F.when(F.octet_length("value") == F.col("body") + F.col("length") + 4, payload_digest(payload)).alias("payload_digest"),
+        F.when(F.octet_length("value") == F.col("body") + F.col("length") + 4, F.when(_header("WARC-Type") == "revisit", named).otherwise(payload_digest(payload))).alias("payload_digest"),
     )
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of all files in the folder ``path``: page_id, url, record_type, refers_to, payload_bytes, payload_digest.
 
-    Digests are taken from the stored payloads. A revisit has those of the
-    response that it refers to. Only headers and digests are shuffled, but for
+    Digests are taken from the stored payloads. A revisit has that of the response
+    with the id and digest that it refers to, or null if there is none. Only headers and digests are shuffled, but for
     payloads that hold a version line: their pieces are put together first.
     """
     shared_root(spark)
@@ -135,6 +145,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         joined = parts.groupBy("file", "record").agg(F.array_join(F.transform(ordered, lambda p: p["value"]), VERSION).alias("value"))
         records = records.where("payload_digest is not null").unionByName(_parsed(joined).select(*columns, "file", "record"))
     records = records.select(*columns).checkpoint()
-    responses = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
-    revisits = records.where("record_type = 'revisit'").join(responses, "refers_to", "left")
+    # Pages that stand more than once may share an id, or an id and a payload.
+    responses = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("named"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d")).distinct()
+    revisits = records.where("record_type = 'revisit'").withColumnRenamed("payload_digest", "named").join(responses, ["refers_to", "named"], "left")
     return records.where("record_type != 'revisit'").unionByName(revisits.select("page_id", "url", "record_type", "refers_to", F.col("b").alias("payload_bytes"), F.col("d").alias("payload_digest")))
