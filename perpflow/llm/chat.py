@@ -36,13 +36,23 @@ def _jumped(open_: DataFrame, nodes: DataFrame) -> DataFrame:
     return open_.join(far, ["tree", "up"]).select("tree", "id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("score") + F.col("_score")).alias("score"))
 
 
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Wraps ``tree`` in a struct, which is never null, so that joins find the messages of a null tree too."""
+    return messages.withColumn("tree", F.struct("tree"))
+
+
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Messages ``tree, id, parent, score`` on the best branches: ``tree, rank, depth, id``.
 
     A branch runs from a root to a leaf and is worth the sum of its scores; ties go
     to the deeper and then to the smaller leaf id. A message whose parent is missing
     is a root. Replies that form a circle have no root and are on no branch.
+    Messages with a null tree are one tree.
     """
+    return _best_branches(_keyed(messages), branches).withColumn("tree", F.col("tree.tree"))
+
+
+def _best_branches(messages: DataFrame, branches: int) -> DataFrame:
     shared_root(messages.sparkSession)
     known = messages.select("tree", F.col("id").alias("parent"), F.col("id").alias("up"))
     nodes = messages.join(known, ["tree", "parent"], "left").select("tree", "id", "up", F.lit(1).cast("bigint").alias("depth"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")).checkpoint()
@@ -68,15 +78,16 @@ def format_branches(messages: DataFrame, branches: int = 1, trained_role: str =
 
     ``messages`` has ``tree, id, parent, role, text, score``; (tree, id) is unique
     and repeats of it are dropped. ``loss_turns`` is the loss mask: for each turn,
-    whether its message is trained on. Null roles and texts are empty ones.
+    whether its message is trained on. Null roles and texts are empty ones, and
+    messages with a null tree are one tree.
     """
     shared_root(messages.sparkSession)
-    one = messages.dropDuplicates(["tree", "id"]).checkpoint()
-    chosen = best_branches(one.select("tree", "id", "parent", "score"), branches)
+    one = _keyed(messages.dropDuplicates(["tree", "id"])).checkpoint()
+    chosen = _best_branches(one.select("tree", "id", "parent", "score"), branches)
     turn = F.concat(F.lit(TURN), escape("role"), F.lit(TEXT), escape("text"), F.lit(END))
     turns = chosen.join(one.select("tree", "id", turn.alias("turn"), F.coalesce(F.col("role") == trained_role, F.lit(False)).alias("trained")), ["tree", "id"])
     ordered = turns.groupBy("tree", "rank").agg(F.array_sort(F.collect_list(F.struct("depth", "turn", "trained"))).alias("turns"))
-    return ordered.select("tree", "rank", F.array_join(F.col("turns.turn"), "").alias("formatted"), F.col("turns.trained").alias("loss_turns"))
+    return ordered.select("tree.tree", "rank", F.array_join(F.col("turns.turn"), "").alias("formatted"), F.col("turns.trained").alias("loss_turns"))
 
 
 def read_turns(formatted: Column) -> Column:
