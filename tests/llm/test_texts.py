@@ -138,3 +138,10 @@ def test_misspelt_words_share_their_subwords():
 def test_toxicity_without_both_classes(spark):
     one = spark.createDataFrame([("a", 0), ("b", 0), (None, 1), ("c", None)], "text string, toxic int")
     assert toxicity.learn_toxicity(one).score(["a"])[0] < 0.5
+
+
+def test_toxicity_learns_from_all_of_a_modest_table(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: toxic)
+    table = spark.range(3600).select(F.concat(F.lit("text "), F.col("id").cast("string")).alias("text"), (F.col("id") % 3 == 0).cast("int").alias("toxic"))
+    toxic = toxicity.learn_toxicity(table)
+    assert (toxic.sum(), len(toxic)) == (1200, 3600)
