@@ -18,10 +18,13 @@ from perpflow.session import run_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents in no language, such as null texts and those without letters; fills in missing languages."""
+    """Drops documents in no language, such as null texts and those without letters; fills in missing languages.
+
+    Where no document tells its language, none is filled in.
+    """
     model = language.learn_languages(docs)
     if not model.languages:
-        return docs
+        return docs.where(language.has_letters(spark, "text"))
     found = docs.withColumn("_lang", language.identify(spark, model, "text")["lang"]).where(F.col("_lang") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
 

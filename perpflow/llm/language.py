@@ -199,6 +199,18 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "bucket": at.astype(np.int32), "n": own[at]})
 
 
+def has_letters(spark: SparkSession, text: Column | str) -> Column:
+    """Whether a text has a letter, and so a language; false for null."""
+    bound_batches(spark)
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        kind = _letters()
+        return pd.Series([any(kind[min(ord(c), len(kind) - 1)] for c in t) for t in texts.fillna("")], dtype=bool)
+
+    return found(text)
+
+
 def identify(spark: SparkSession, model: LanguageModel, text: Column | str, penalty: float = 12.0) -> Column:
     """``struct<lang, score, spans>`` of a text column.
 
