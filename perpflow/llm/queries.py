@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpflow.llm import decontamination, embeddings, language, secrets, sentencepieces, simhash, toxicity, warc
+from perpflow.llm import decontamination, embeddings, language, resampling, secrets, sentencepieces, simhash, toxicity, warc, word_model
 from perpflow.llm.common import id_remainder, read_table
 from perpflow.session import run_folder
 
@@ -81,3 +81,15 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs.where(~held_out).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of them is held out from learning."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder("doc_id", 10) == 0
+    return word_model.score_texts(docs, learned=~held_out).withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return resampling.resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
