@@ -8,6 +8,7 @@ passage, however long it is. Vectors and softmax weights are trained together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from perpflow.llm.language import BLOCK_CHARS, split_words
 BITS = 18
 ORDERS = (3, 4, 5)
 PASSAGE_WORDS = 3
+#: Distinct words whose subwords are expanded at a time in training.
+WORD_BLOCK = 1 << 15
 
 
 @dataclass
@@ -98,6 +101,27 @@ def _distinct_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.concatenate(text), word, np.concatenate(grams), np.cumsum(n) - n
 
 
+def _word_blocks(grams: np.ndarray, first: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Blocks of distinct words: their place, their subwords, and where each word's begin in those."""
+    for lo in range(0, len(first), WORD_BLOCK):
+        own = slice(lo, min(lo + WORD_BLOCK, len(first)))
+        end = first[own.stop] if own.stop < len(first) else len(grams)
+        yield own, grams[first[lo] : end], first[own] - first[lo]
+
+
+def word_scores(shares: np.ndarray, grams: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Mean share of each distinct word's subwords."""
+    return np.concatenate([np.add.reduceat(shares[g], f) for _, g, f in _word_blocks(grams, first)]) / sizes
+
+
+def subword_pulls(by_word: np.ndarray, grams: np.ndarray, first: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """What each subword gets when every word hands its pull on in equal parts."""
+    total, each = np.zeros(count), by_word / sizes
+    for own, g, _ in _word_blocks(grams, first):
+        total += np.bincount(g, np.repeat(each[own], sizes[own]), count)
+    return total
+
+
 def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, rounds: int = 40, rate: float = 0.1, seed: int = 7) -> ToxicityModel:
     """Fits vectors and softmax together by gradient descent (Adam) on whole texts.
 
@@ -117,7 +141,7 @@ def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, rounds: int
     truth = toxic[present]
     for t in range(1, rounds + 1):
         direction = softmax[:, 1] - softmax[:, 0]
-        words = np.add.reduceat((vectors @ direction.astype(np.float32))[grams], first) / sizes
+        words = word_scores(vectors @ direction.astype(np.float32), grams, first, sizes)
         z = passage_scores(words[word], text)
         top = np.maximum.reduceat(z, begins)
         share = np.exp(np.minimum(20.0, 0.5 * t) * (z - np.repeat(top, lengths)))
@@ -128,7 +152,7 @@ def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, rounds: int
         for k in range(PASSAGE_WORDS):
             same = text[k:] == text[: len(text) - k]
             by_word[k:] += np.where(same, pull[: len(text) - k], 0) / PASSAGE_WORDS
-        by_gram = np.bincount(grams, np.repeat(np.bincount(word, by_word, len(first)) / sizes, sizes), len(vectors))
+        by_gram = subword_pulls(np.bincount(word, by_word, len(first)), grams, first, sizes, len(vectors))
         slope = by_gram @ vectors
         gradients = [by_gram[:, None].astype(np.float32) * direction.astype(np.float32), np.stack([-slope, slope], axis=1), error.mean()]
         steps = []
@@ -139,18 +163,29 @@ def train(texts: list[str], toxic: np.ndarray, dimensions: int = 8, rounds: int
     return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), bias)
 
 
-def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", texts_per_class: int = 1200) -> ToxicityModel:
+def same_for_all(sizes: dict[int, int]) -> ToxicityModel:
+    """Gives every text the share of toxic ones among those counted."""
+    return ToxicityModel(np.zeros(2 << BITS, np.float32), float(np.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5))))
+
+
+def learn_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", texts_per_class: int = 1200, characters: int = 30_000_000) -> ToxicityModel:
     """Trains on up to about ``texts_per_class`` toxic and twice as many clean texts, drawn by a hash of the text.
 
-    Only this sample reaches the driver. Rows with a null text or label are left out.
-    Without texts of both classes, every text gets the share of toxic ones.
+    Only this sample reaches the driver. It holds whole texts; where they have more than
+    ``characters`` together, the longest are left out. Rows with a null text or label are left out.
+    Without texts of both classes in the sample, every text gets the share of toxic ones.
     """
     rows = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull()).select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic"))
     sizes = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
-        toxic, clean = sizes.get(1, 0) + 0.5, sizes.get(0, 0) + 0.5
-        return ToxicityModel(np.zeros(2 << BITS, np.float32), float(np.log(toxic / clean)))
-    drawn = rows.where((F.col("toxic") == 1) & sampled_share(sizes[1], texts_per_class, F.col("text")) | (F.col("toxic") == 0) & sampled_share(sizes[0], 2 * texts_per_class, F.col("text"))).toPandas()
+        return same_for_all(sizes)
+    drawn = rows.where((F.col("toxic") == 1) & sampled_share(sizes[1], texts_per_class, F.col("text")) | (F.col("toxic") == 0) & sampled_share(sizes[0], 2 * texts_per_class, F.col("text")))
+    lengths = np.sort(drawn.select(F.length("text").alias("n")).toPandas()["n"].to_numpy(np.int64))
+    if lengths.sum() > characters:
+        drawn = drawn.where(F.length("text") < int(lengths[np.cumsum(lengths) > characters][0]))
+    drawn = drawn.toPandas()
+    if drawn["toxic"].nunique() < 2:
+        return same_for_all(sizes)
     return train(drawn["text"].tolist(), drawn["toxic"].to_numpy())
 
 
