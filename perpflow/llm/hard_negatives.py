@@ -183,7 +183,10 @@ def _meet(coded: DataFrame, anchors: DataFrame, count: int, percent: int | None)
     codes = ["bits", "alignment", "left", "length"]
     rows = coded.where("anchor_blocks > 0").select(*common, *codes, F.lit(None).cast("array<bigint>").alias("positives"), F.lit(False).alias("is_anchor"), "block", each("anchor_blocks", "anchor_block"))
     asking = anchors.select(*common, *[F.lit(None).cast(coded.schema[c].dataType).alias(c) for c in codes], "positives", F.lit(True).alias("is_anchor"), each("blocks", "block"), "anchor_block")
-    return rows.unionByName(asking).groupBy("size", "block", "anchor_block").applyInPandas(_block_search(count, percent), "anchor bigint, positive int, row bigint, id bigint, score bigint")
+    # Blocks are few and heavy: a fixed number of partitions keeps adaptive execution from putting them all into one task.
+    tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = rows.unionByName(asking).repartition(tasks, "size", "block", "anchor_block")
+    return met.groupBy("size", "block", "anchor_block").applyInPandas(_block_search(count, percent), "anchor bigint, positive int, row bigint, id bigint, score bigint")
 
 
 def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5, percent: int = 80, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
