@@ -60,7 +60,7 @@ TYPED_ORDERS = f"""
 SELECT id, market_key, lower(account) AS account, txn_hash, lower(abstract_account) AS abstract_account, order_id,
        timestamp, {day('timestamp')} AS day, order_type, status, lower(keeper) AS keeper, {amt('size')} AS size,
        {amt('target_price')} AS target_price, {amt('margin_delta')} AS margin_delta
-FROM (SELECT * FROM perp_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, landed_at DESC, status DESC) = 1)
+FROM (SELECT * FROM perp_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, landed_at DESC, status <> 'Pending' DESC, status DESC) = 1)
 """
 
 TYPED_FUNDING = f"""

@@ -1,19 +1,23 @@
 """Warehouse loads: backfill, incremental refresh and full reloads of the stored tables.
 
-Every load writes a complete new version of its table before it becomes
+Backfills and reloads write a complete new version of a table before it becomes
 current (see :mod:`perpflow.sources.store`), so a failed run leaves the old
-table in place. Event tables are partitioned by UTC day; an upsert matches
-keys across all partitions, so a row may move to another day.
+table in place. Event tables are partitioned by UTC day, and a refresh rewrites
+only the days it touches; keys are matched across all days, so a row may move to
+another one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perpflow.plans.common import as_timestamp, latest_typed
 from perpflow.operators.upsert import newest_version_upsert, upsert_by_key
-from perpflow.session import run_folder
+from perpflow.session import run_folder, shared_root
 from perpflow.sources import store
 from perpflow.sources.specs import ENTITY_SPECS, EntitySpec, decode_entity
 from perpflow.sources.tables import read_landed
@@ -61,25 +65,37 @@ def high_water_mark(table: DataFrame, col: str = "timestamp"):
     return table.agg(F.max(col)).first()[0]
 
 
+def event_mark(table: DataFrame) -> int | None:
+    """Greatest timestamp of a table stored by day: only the last day's folder is read for it."""
+    last = high_water_mark(table, "day")
+    return None if last is None else high_water_mark(table.where(F.col("day") == last))
+
+
+def merge_rule(spec: EntitySpec):
+    """How updates meet stored rows: orders keep the newest version, other tables take the update."""
+    if spec.name == "perp_orders":
+        return lambda stored, updates: newest_version_upsert(stored, updates, spec.key, spec.order)
+    return lambda stored, updates: upsert_by_key(stored, updates, spec.key)
+
+
 def refresh_table(spark: SparkSession, root: str, landed: DataFrame, spec: EntitySpec, lookback: int = 0) -> str:
-    """Incremental load from the stored high-water mark.
+    """Incremental load from the stored high-water mark; returns the path of the current version.
 
     Rows with ``timestamp >= mark - lookback`` are taken (all of them when
     the table is empty), decoded and reduced to one row per key, then
     upserted. Event tables replace stored keys outright; order versions are
-    merged so the newest (timestamp, landed_at) wins. Rerunning the same
-    input changes nothing.
+    merged so the newest one wins. Only the days that the taken rows touch are
+    rewritten. Rerunning the same input changes nothing.
     """
     schema = stored_schema(spec)
-    stored = store.read_current_or_empty(spark, root, schema)
-    mark = high_water_mark(stored)
+    path = store.current_version(spark, root)
+    if path is None:
+        return store.write_version(latest_typed(landed, spec, keep_lineage=True).select(*schema.fieldNames()), root, partition_by=_partition(spec))
+    store.finish_loads(spark, path)
+    mark = event_mark(store.read_version(spark, path, schema))
     taken = landed if mark is None else landed.where(F.col("timestamp") >= F.lit(mark - lookback))
-    updates = latest_typed(taken, spec, keep_lineage=True)
-    if spec.name == "perp_orders":
-        merged = newest_version_upsert(stored, updates, spec.key, spec.order)
-    else:
-        merged = upsert_by_key(stored, updates, spec.key)
-    return store.write_version(merged.select(*schema.fieldNames()), root, partition_by=_partition(spec))
+    store.replace_days(spark, path, schema, latest_typed(taken, spec, keep_lineage=True), merge_rule(spec), spec.key)
+    return path
 
 
 def summarize_table(spark: SparkSession, name: str, path: str, schema, key=("id",), has_timestamp: bool = True) -> DataFrame:
@@ -117,34 +133,35 @@ def run_backfill_trades(spark: SparkSession, source_dir: str, warehouse: str | N
 def run_refresh(
     spark: SparkSession, source_dir: str, name: str, cutoff=None, lookback: int = 0, warehouse: str | None = None
 ) -> DataFrame:
-    """Stores what a backfill of rows landed at or before ``cutoff`` holds, then refreshes with later landings.
+    """Refreshes the stored table of ``warehouse`` with rows landed after ``cutoff``.
 
-    ``cutoff=None`` means a cutoff before all rows: nothing is stored and
-    the refresh loads everything.
+    Where nothing is stored yet, a backfill of the rows landed at or before ``cutoff``
+    comes first. ``cutoff=None`` means a cutoff before all rows. Without a warehouse
+    folder the run has one of its own.
     """
     spec = ENTITY_SPECS[name]
     root = f"{warehouse or run_folder(spark, 'warehouse')}/{spec.table}"
     c = as_timestamp(cutoff)
-    if c is not None:
+    if c is not None and store.current_version(spark, root) is None:
         backfill_table(_landed(spark, source_dir, name, until=c), spec, root)
     path = refresh_table(spark, root, _landed(spark, source_dir, name, after=c), spec, lookback)
     return stored_view(spark, path, spec)
 
 
-def run_refresh_trades(spark: SparkSession, source_dir: str, cutoff=None, lookback: int = 0) -> DataFrame:
-    return run_refresh(spark, source_dir, "trades", cutoff, lookback)
+def run_refresh_trades(spark: SparkSession, source_dir: str, cutoff=None, lookback: int = 0, warehouse: str | None = None) -> DataFrame:
+    return run_refresh(spark, source_dir, "trades", cutoff, lookback, warehouse)
 
 
-def run_refresh_transfers(spark: SparkSession, source_dir: str, cutoff=None, lookback: int = 0) -> DataFrame:
-    return run_refresh(spark, source_dir, "transfers", cutoff, lookback)
+def run_refresh_transfers(spark: SparkSession, source_dir: str, cutoff=None, lookback: int = 0, warehouse: str | None = None) -> DataFrame:
+    return run_refresh(spark, source_dir, "transfers", cutoff, lookback, warehouse)
 
 
-def run_refresh_perp_orders(spark: SparkSession, source_dir: str, cutoff=None, lookback: int = 0) -> DataFrame:
-    return run_refresh(spark, source_dir, "perp_orders", cutoff, lookback)
+def run_refresh_perp_orders(spark: SparkSession, source_dir: str, cutoff=None, lookback: int = 0, warehouse: str | None = None) -> DataFrame:
+    return run_refresh(spark, source_dir, "perp_orders", cutoff, lookback, warehouse)
 
 
-def run_refresh_funding_rates(spark: SparkSession, source_dir: str, cutoff=None, lookback: int = 0) -> DataFrame:
-    return run_refresh(spark, source_dir, "funding_rates", cutoff, lookback)
+def run_refresh_funding_rates(spark: SparkSession, source_dir: str, cutoff=None, lookback: int = 0, warehouse: str | None = None) -> DataFrame:
+    return run_refresh(spark, source_dir, "funding_rates", cutoff, lookback, warehouse)
 
 
 def run_reload_positions(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -223,6 +240,52 @@ def run_warehouse_refresh(spark: SparkSession, source_dir: str, cutoff=None, loo
     return warehouse_refresh(spark, source_dir, run_folder(spark, "warehouse"), cutoff, lookback)
 
 
+#: The scheduled loads of the default run: every quarter from April 2023 to January 2025.
+QUARTERS = tuple(f"{2023 + q // 4}-{q % 4 * 3 + 1:02d}-01" for q in range(1, 9))
+LOAD_LOG = "load int, table_name string, landed_rows bigint, mark bigint, taken_rows bigint, new_ids bigint, known_ids bigint, stored_rows bigint"
+
+
+def load_history(spark: SparkSession, source_dir: str, name: str, warehouse: str, times: Sequence) -> list[tuple]:
+    """Loads one table at each of ``times``, then with all later rows; a row of the log for each load.
+
+    A load sees what landed since the one before it and takes what is not older than the
+    newest stored row. Late rows that it skips stay out.
+    """
+    spec = ENTITY_SPECS[name]
+    root, schema = f"{warehouse}/{spec.table}", stored_schema(spec)
+    log, after = [], None
+    for number, until in enumerate([*map(as_timestamp, times), None], 1):
+        landed = _landed(spark, source_dir, name, until, after)
+        path = store.current_version(spark, root)
+        stored = store.read_current_or_empty(spark, root, schema)
+        mark = event_mark(stored) if path else None
+        taken = landed if mark is None else landed.where(F.col("timestamp") >= mark)
+        seen = landed.agg(F.count("*"), F.count_if(F.lit(True) if mark is None else F.col("timestamp") >= mark)).first()
+        ids = taken.select(spec.key).distinct()
+        known = stored.select(spec.key).join(ids, spec.key, "left_semi").count() if mark is not None and seen[1] else 0
+        found = ids.count() if seen[1] else 0
+        if seen[0] or path is None:
+            path = refresh_table(spark, root, landed, spec)
+        log.append((number, spec.table, seen[0], mark, seen[1], found - known, known, store.read_version(spark, path, schema).count()))
+        after = until
+    return log
+
+
+def warehouse_load_history(spark: SparkSession, source_dir: str, warehouse: str, times: Sequence = QUARTERS) -> DataFrame:
+    """Scheduled loads that extend one warehouse run after run, with a log of what each took, added and skipped.
+
+    The tables don't depend on each other, so their loads run side by side.
+    """
+    shared_root(spark)
+    with ThreadPoolExecutor(len(EVENT_TABLES)) as pool:
+        logs = list(pool.map(lambda name: load_history(spark, source_dir, name, warehouse, times), EVENT_TABLES))
+    return spark.createDataFrame([row for log in logs for row in log], LOAD_LOG)
+
+
+def run_warehouse_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse_load_history(spark, source_dir, run_folder(spark, "warehouse"))
+
+
 __all__ = [
     "backfill_table",
     "day_of",

@@ -50,7 +50,7 @@ class EntitySpec:
     name: str
     columns: tuple[tuple[str, str], ...]
     key: str = "id"
-    # Columns that order versions of one key; the greatest wins.
+    # Columns or SQL expressions that order versions of one key; the greatest wins.
     order: tuple[str, ...] = ("landed_at", "timestamp")
     # Typed tables of timestamped events get a UTC ``day`` column after ``timestamp``.
     with_day: bool = True
@@ -142,7 +142,8 @@ TRANSFERS = EntitySpec(
 )
 
 # An order's versions are ordered by event time first: a late-landed Pending
-# version never replaces a final status.
+# version never replaces a final status. Versions of the same moment rank by
+# status, where any other is later than Pending.
 PERP_ORDERS = EntitySpec(
     "perp_orders",
     (
@@ -150,7 +151,7 @@ PERP_ORDERS = EntitySpec(
         ("abstract_account", ADDR), ("order_id", N), ("timestamp", N), ("order_type", S),
         ("status", S), ("keeper", ADDR), ("size", A), ("target_price", A), ("margin_delta", A),
     ),
-    order=("timestamp", "landed_at", "status"),
+    order=("timestamp", "landed_at", "status != 'Pending'", "status"),
     lineage=("landed_at",),
     extra_raw=(("landed_at", "timestamp"),),
 )

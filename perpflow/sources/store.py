@@ -6,17 +6,26 @@ folder, and a version becomes current only once Spark has committed it
 (its ``_SUCCESS`` marker exists). A failed write leaves the previous version
 current, which gives "replace only after the new table is written".
 Old versions are left in place for readers that still use them.
+
+Loads that add to a large table don't copy it. They replace the day folders they
+touch inside the current version (:func:`replace_days`), by way of a staged copy of
+those days, so that a load that fails on the way can be finished by the next one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "version-"
+#: True in the one row that keeps the folder of a replaced day, which may have lost all of its own rows.
+KEEPS_DAY = "keeps_day"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -79,7 +88,86 @@ def write_version(
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads one version with the table's schema, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    stored = T.StructType([*schema.fields, T.StructField(KEEPS_DAY, T.BooleanType())])
+    return spark.read.schema(stored).parquet(path).where(F.col(KEEPS_DAY).isNull()).select(*schema.fieldNames())
+
+
+def in_days(days: Iterable[dt.date | None]) -> Column:
+    """Whether a row's ``day`` is one of ``days``; only those folders are read."""
+    days = list(days)
+    known = F.col("day").isin([d for d in days if d is not None])
+    return known | F.col("day").isNull() if None in days else known
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def _apply(spark: SparkSession, staged: str, path: str) -> None:
+    """Puts staged days in the place of the table's own, then marks them as applied."""
+    rows = spark.read.parquet(staged)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    fs, done = _fs(spark, f"{staged}/_APPLIED")
+    fs.create(done, True).close()
+
+
+def _stage_folder(path: str) -> str:
+    root, version = path.rsplit("/", 1)
+    return f"{root}/staged-{version}"
+
+
+def finish_loads(spark: SparkSession, path: str) -> None:
+    """Applies days that an interrupted load had staged in full."""
+    fs, folder = _fs(spark, _stage_folder(path))
+    for status in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()) if fs.exists(folder) else []:
+        staged = f"{_stage_folder(path)}/{status.getPath().getName()}"
+        if _exists(spark, f"{staged}/_SUCCESS") and not _exists(spark, f"{staged}/_APPLIED"):
+            _apply(spark, staged, path)
+
+
+def replace_days(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    updates: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    key: str = "id",
+    load: str | None = None,
+    then: Callable[[list[dt.date | None]], None] | None = None,
+) -> list[dt.date | None]:
+    """Merges ``updates`` into a version that is partitioned by ``day``; returns the days it touched.
+
+    Touched are the days of the updates and those where rows of the same keys are stored,
+    found by reading only ``key`` and ``day``. ``merge(stored, updates)`` sees these days
+    alone, and only their folders are replaced, by Spark's dynamic partition overwrite. A
+    day that loses its last row keeps its folder, with a row that readers never see.
+
+    The new content of the days is staged first. A load that is repeated under the same
+    name ``load`` after a failure uses what it had staged. ``then`` is called with the
+    touched days before the staged copy is removed. There may be one writer at a time.
+    """
+    staged = f"{_stage_folder(path)}/{load or uuid.uuid4().hex}"
+    begun_before = _exists(spark, f"{staged}/_SUCCESS")
+    if not begun_before:
+        stored = read_version(spark, path, schema)
+        updates = updates.select(*schema.fieldNames()).checkpoint()
+        moved = stored.select(key, "day").join(updates.select(key), key, "left_semi").select("day")
+        touched = [r[0] for r in updates.select("day").union(moved).distinct().collect()]
+        if not touched:
+            return []
+        merged = merge(stored.where(in_days(touched)), updates).select(*schema.fieldNames())
+        keepers = spark.createDataFrame([(d, True) for d in touched], f"day date, {KEEPS_DAY} boolean")
+        merged.unionByName(keepers, allowMissingColumns=True).repartitionByRange("day", key).write.mode("overwrite").parquet(staged)
+    if not _exists(spark, f"{staged}/_APPLIED"):
+        _apply(spark, staged, path)
+    days = [r[0] for r in spark.read.parquet(staged).where(KEEPS_DAY).select("day").collect()]
+    if then:
+        then(days)
+    if not begun_before:
+        fs, made_here = _fs(spark, staged)
+        fs.delete(made_here, True)
+    return days
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:

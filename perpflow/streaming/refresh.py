@@ -2,7 +2,7 @@
 
 ``readStream`` over the landed folder with the table's explicit schema;
 each micro-batch is decoded, reduced to one row per key and merged into
-the stored table with ``foreachBatch``, writing a new table version. The
+the stored table with ``foreachBatch``, which rewrites only the days it touches. The
 merge keeps, per key, the greatest version order (latest landing for event
 tables; greatest (timestamp, landed_at) for orders), so it is idempotent:
 replaying a batch after a crash, or reading files in another order or
@@ -12,18 +12,20 @@ applied, so a restart skips them; late rows are merged like any other.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from perpflow.functions.measures import abs_notional, day_of
+from perpflow.functions.measures import abs_notional
 from perpflow.operators.upsert import newest_version_upsert
 from perpflow.plans.common import latest_typed
 from perpflow.plans.warehouse import stored_schema
-from perpflow.session import run_folder
+from perpflow.session import run_folder, shared_root
 from perpflow.sources import store
-from perpflow.sources.specs import ENTITY_SPECS, EntitySpec, decode_entity
+from perpflow.sources.specs import ENTITY_SPECS, EntitySpec
 
 DAILY_VOLUME_COLUMNS = ("day", "trades", "volume")
 
@@ -56,13 +58,23 @@ def landed_stream(
     return reader.parquet(landed_dir)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, spec: EntitySpec, target_root: str) -> str | None:
-    """Merges one micro-batch into the stored table; returns the new version path."""
+def merge_batch(spark: SparkSession, batch: DataFrame, spec: EntitySpec, target_root: str, load: str | None = None, on_merged=None) -> str:
+    """Merges one micro-batch into the stored table and rewrites only the days it touches; returns the version's path.
+
+    ``on_merged(path, days)`` is called once the rows are stored, also when a batch is repeated under the same name ``load``.
+    """
     updates = latest_typed(batch, spec, keep_lineage=True)
     schema = stored_schema(spec)
-    stored = store.read_current_or_empty(spark, target_root, schema)
-    merged = newest_version_upsert(stored, updates, spec.key, spec.order)
-    return store.write_version(merged.select(*schema.fieldNames()), target_root, partition_by="day" if spec.with_day else None)
+    path = store.current_version(spark, target_root)
+    told = on_merged or (lambda path, days: None)
+    if path is None:
+        path = store.write_version(updates.select(*schema.fieldNames()), target_root, partition_by="day" if spec.with_day else None)
+        told(path, [r[0] for r in store.read_version(spark, path, schema).select("day").distinct().collect()])
+        return path
+    store.finish_loads(spark, path)
+    merge = lambda stored, new: newest_version_upsert(stored, new, spec.key, spec.order)
+    store.replace_days(spark, path, schema, updates, merge, spec.key, load, then=lambda days: told(path, days))
+    return path
 
 
 def refresh_stream(
@@ -78,10 +90,11 @@ def refresh_stream(
     pages: bool = False,
 ) -> StreamingQuery:
     """Starts the stream; with ``available_now`` it stops once every landed file is applied."""
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+    shared_root(spark)
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        path = merge_batch(batch.sparkSession, batch, spec, target_root)
-        if on_merged is not None:
-            on_merged(batch, path)
+        merge_batch(batch.sparkSession, batch, spec, target_root, f"{stream}-{epoch_id}", on_merged)
 
     writer = landed_stream(spark, landed_dir, spec, file_glob, max_files, pages).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint
@@ -140,31 +153,19 @@ def daily_volume_stream(
     """Keeps a daily volume table exact as trades stream in, late ones included.
 
     Each batch is first merged into the stored trades table (which removes
-    repeated copies); then only the days the batch touched are recomputed
-    from that table - partition pruning reads just those days - and replace
-    their rows in the daily table. No unbounded streaming state is kept.
-    A trade may move to another day, so the days that the batch's trades had
-    when the daily table was last written are touched too.
+    repeated copies); then only the days the batch touched, those that a moved
+    trade left included, are recomputed from that table - partition pruning reads
+    just those days - and replace their rows in the daily table. No unbounded
+    streaming state is kept, and a batch repeated after a crash touches the same days.
     """
     spec = ENTITY_SPECS["trades"]
 
-    def refresh_days(batch: DataFrame, trades_path: str) -> None:
-        s = batch.sparkSession
-        stored_trades = store.read_version(s, trades_path, stored_schema(spec))
-        days = batch.select(day_of("timestamp").alias("day"))
-        if last := store.current_version(s, daily_root):
-            # After a crash between the two writes, this is still the version that the daily table was made from.
-            known = store.read_version(s, store.current_version(s, trades_path.rsplit("/", 1)[0], before=last), stored_schema(spec))
-            ids = decode_entity(batch, spec).select(spec.key)
-            days = days.unionByName(known.join(ids, spec.key, "left_semi").select("day"))
-        touched = [r[0] for r in days.distinct().collect()]
+    def refresh_days(trades_path: str, touched: list) -> None:
         if not touched:
             return
-        fresh = daily_volume_of(stored_trades.where(F.col("day").isin(touched)))
-        schema = fresh.schema
-        daily = store.read_current_or_empty(s, daily_root, schema)
-        kept = daily.where(~F.col("day").isin(touched))
-        store.write_version(kept.unionByName(fresh), daily_root)
+        fresh = daily_volume_of(store.read_version(spark, trades_path, stored_schema(spec)).where(store.in_days(touched)))
+        daily = store.read_current_or_empty(spark, daily_root, fresh.schema)
+        store.write_version(daily.where(~store.in_days(touched)).unionByName(fresh), daily_root)
 
     return refresh_stream(
         spark, landed_dir, spec, trades_root, checkpoint, file_glob, max_files, available_now, on_merged=refresh_days

@@ -85,7 +85,7 @@ def test_stream_with_restarts_equals_backfill(spark, odd_dir, scratch):
     for f in files[4:]:
         os.link(f, os.path.join(feed, os.path.basename(f)))
     refresh_stream(spark, feed, spec, target, check, file_glob="*.parquet", max_files=3).awaitTermination()
-    assert store.current_version(spark, target) != first
+    assert store.current_version(spark, target) == first
     got = stored_table(spark, target, spec)
     want = typed_table(spark, odd_dir, "perp_orders")
     assert got.count() == want.count()
