@@ -16,6 +16,9 @@ AMOUNT_PATTERN = r"^-?[0-9]{1,38}\z"
 # A label is 0x followed by an even number of hex digits, in either case.
 LABEL_PATTERN = r"^0x([0-9a-fA-F]{2})*\z"
 
+# A balance is plain decimal text: an optional minus sign, 1 to 20 digits, and at most 18 more behind a point.
+BALANCE_PATTERN = r"^-?[0-9]{1,20}(\.[0-9]{1,18})?\z"
+
 AMOUNT_TYPE = "decimal(38,18)"
 
 
@@ -38,6 +41,12 @@ def amount(c, scale: int = 18) -> Column:
     return F.when(is_valid_amount(c), F.concat(c, F.lit(f"E-{scale}")).try_cast(f"decimal(38,{scale})"))
 
 
+def balance(c) -> Column:
+    """Unscaled decimal text as ``decimal(38,18)``; anything else is NULL."""
+    c = _col(c)
+    return F.when(c.rlike(BALANCE_PATTERN), c.try_cast(AMOUNT_TYPE))
+
+
 def amount_or_zero(c, scale: int = 18) -> Column:
     """As :func:`amount`, with NULL and invalid text counting 0."""
     return F.coalesce(amount(c, scale), F.lit(0).cast(f"decimal(38,{scale})"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpflow.functions.measures import SECONDS_PER_DAY, dec_add
+from perpflow.session import shared_root
 
 DEC = "decimal(38,18)"
 def zero():
@@ -56,14 +57,17 @@ def cumulative_asof(
     ``points`` has ``key``, ``time`` and any other columns; ``events`` has
     ``key``, ``time`` and decimal ``values``. Missing sums are 0. Events are
     first summed per (key, second), which bounds the rows of a (key, chunk)
-    window by the chunk's seconds whatever the data volume.
+    window by the chunk's seconds whatever the data volume. These sums are used
+    twice, so they are kept in a checkpoint and the events are read once.
     """
+    shared_root(events.sparkSession)
     values = list(values)
     ev = (
         events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
         .groupBy(key, time)
         .agg(*[F.coalesce(F.sum(v), zero()).alias(v) for v in values])
         .withColumn("_chunk", F.floor(F.col(time) / F.lit(chunk_seconds)))
+        .checkpoint()
     )
     point_cols = [c for c in points.columns if c not in (key, time)]
     pts = points.withColumn("_chunk", F.floor(F.col(time) / F.lit(chunk_seconds)))
@@ -107,9 +111,12 @@ def set_add_ledger(
     compose, so the scan runs as a two-level prefix: within each
     (keys, chunk) one window pass gives the local balance and whether a set
     was seen; one row per (keys, chunk) then carries the state across
-    chunks. Adds ``balance`` (after the event) and ``balance_before``.
+    chunks. Adds ``balance`` (after the event) and ``balance_before``. Both
+    levels read the events, so they are kept in a checkpoint and made once.
     """
     keys = list(keys)
+    shared_root(events.sparkSession)
+    events = events.checkpoint()
     part = keys + [chunk]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_lag = Window.partitionBy(*part).orderBy(*order)
@@ -158,32 +165,37 @@ def set_add_ledger(
     )
 
 
-def chunked_running_sum(
-    df: DataFrame, key: str, time: str, value: str, out: str, chunk_seconds: int = SECONDS_PER_DAY
+def chunked_running(
+    df: DataFrame, key: str, time: str, sums: dict[str, str], lasts: dict[str, str] | None = None, chunk_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
-    """Running sum of ``value`` per key in ``time`` order (rows are unique per key and time).
+    """Adds running sums and last known values ``{new: source}`` per key in ``time`` order (rows are unique per key and time).
 
-    Two-level prefix: within (key, chunk) plus the total of earlier chunks,
-    so a key with a third of all rows is spread over its chunks.
+    Two-level prefix: within (key, chunk) plus what earlier chunks hand on, so a
+    key with a third of all rows is spread over its chunks. A sum before its first
+    value is 0, a last value NULL.
     """
+    lasts = lasts or {}
     staged = df.withColumn("_chunk", F.floor(F.col(time) / F.lit(chunk_seconds)))
-    totals = staged.groupBy(key, "_chunk").agg(F.sum(value).alias("_tot"))
+    ends = staged.groupBy(key, "_chunk").agg(
+        *[F.sum(v).alias(f"_sum_{n}") for n, v in sums.items()],
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(time))).alias(f"_last_{n}") for n, v in lasts.items()],
+    )
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(key, "_chunk", F.coalesce(F.sum("_tot").over(before), zero()).alias("_prior"))
+    carried = ends.select(
+        key, "_chunk",
+        *[F.coalesce(F.sum(f"_sum_{n}").over(before), zero()).alias(f"_sum_{n}") for n in sums],
+        *[F.last(f"_last_{n}", ignorenulls=True).over(before).alias(f"_last_{n}") for n in lasts],
+    )
     within = Window.partitionBy(key, "_chunk").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = staged.withColumn("_in", F.sum(value).over(within))
-    return (
-        staged.join(prior, [key, "_chunk"], "left")
-        .withColumn(out, dec_add(F.coalesce(F.col("_prior"), zero()), F.col("_in")))
-        .drop("_chunk", "_prior", "_in")
+    staged = staged.withColumns({f"_in_{n}": F.sum(v).over(within) for n, v in sums.items()} | {f"_in_{n}": F.last(v, ignorenulls=True).over(within) for n, v in lasts.items()})
+    joined = staged.join(carried, [key, "_chunk"], "left")
+    return joined.select(
+        *df.columns,
+        *[dec_add(F.coalesce(F.col(f"_sum_{n}"), zero()), F.coalesce(F.col(f"_in_{n}"), zero())).alias(n) for n in sums],
+        *[F.coalesce(f"_in_{n}", f"_last_{n}").alias(n) for n in lasts],
     )
 
 
-def col_or_zero(c: str | Column) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c, zero())
-
-
 def dense_rank_desc(df: DataFrame, group: str, value: str, out: str, buckets: int = 256) -> DataFrame:
     """Dense rank of ``value`` (descending, from 1) within ``group``.
 

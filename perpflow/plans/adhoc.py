@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perpflow.plans.common import typed_table
 from perpflow.plans.sql_parts import TYPED_FUNDING, TYPED_ORDERS, TYPED_POSITIONS, TYPED_STATS, TYPED_TRADES, TYPED_TRANSFERS
+from perpflow.plans.warehouse import stored_view
+from perpflow.sources import store
+from perpflow.sources.specs import ENTITY_SPECS
 
 VIEWS = {
     "trades": "trades",
@@ -28,6 +31,17 @@ def register_tables(spark: SparkSession, source_dir: str) -> list[str]:
     return list(VIEWS)
 
 
+def register_stored_tables(spark: SparkSession, warehouse: str) -> list[str]:
+    """Registers the tables of a standing warehouse as temporary views; returns the names of those stored so far."""
+    found = []
+    for view, name in VIEWS.items():
+        spec = ENTITY_SPECS[name]
+        if path := store.current_version(spark, f"{warehouse}/{spec.table}"):
+            stored_view(spark, path, spec).createOrReplaceTempView(view)
+            found.append(view)
+    return found
+
+
 def adhoc_query(spark: SparkSession, source_dir: str, sql: str = OVERVIEW_SQL) -> DataFrame:
     """Runs analyst SQL over the registered views; by default an overview of every table."""
     register_tables(spark, source_dir)

@@ -251,6 +251,11 @@ OTHER_RAW_SCHEMAS = {
         T.StructField("block", T.LongType()), T.StructField("timestamp", T.LongType()),
         T.StructField("markets", T.ArrayType(MARKET_ENTRY)),
     ]),
+    "balances": T.StructType([
+        T.StructField("id", T.StringType()), T.StructField("account", T.StringType()),
+        T.StructField("timestamp", T.LongType()), T.StructField("token", _struct(("symbol",))),
+        T.StructField("amount", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+    ]),
     "block_headers": T.StructType([
         T.StructField("block", T.LongType()), T.StructField("timestamp", T.LongType()),
         T.StructField("hash", T.StringType()),

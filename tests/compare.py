@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "trades", "transfers", "perp_orders", "funding_rates", "positions", "trader_stats", "margin_accounts",
-    "cross_margin_accounts", "position_details", "market_summaries", "block_headers", "token_allocations",
+    "cross_margin_accounts", "position_details", "market_summaries", "block_headers", "token_allocations", "balances",
 )
 
 # Result keys of the jobs (unique per row).
@@ -55,6 +55,12 @@ KEYS = {
     "market_debt_long": ["block", "asset"],
     "pending_checkpoints": ["block"],
     "portfolio_value": ["account", "timestamp"],
+    "portfolio_with_cash": ["account", "timestamp"],
+    "warehouse_reports": ["report"],
+    "market_candles": ["asset", "hour"],
+    "open_interest_daily": ["asset", "day"],
+    "order_execution": ["market", "order_type"],
+    "trader_retention": ["day"],
     "running_margin": ["type", "id"],
     "liquidation_prices": ["block", "account", "market_key"],
     "token_distribution": ["address"],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from perpflow.operators.asof import snapshot_at_blocks
 from perpflow.operators.grid import block_calendar_ticks, checkpoint_grid, pending_checkpoints, window_blocks
-from perpflow.operators.series import chunked_running_sum, cumulative_asof, first_seen_counts, set_add_ledger, trailing_rows_sum
+from perpflow.operators.series import chunked_running, cumulative_asof, first_seen_counts, set_add_ledger, trailing_rows_sum
 from perpflow.operators.upsert import append_new_keys, newest_version_upsert, upsert_by_key
 
 D = "decimal(38,18)"
@@ -75,12 +75,14 @@ def test_set_add_ledger_matches_loop(spark, rows):
     assert got == _ledger_brute(events)
 
 
-def test_chunked_running_sum(spark):
-    rows = [("a", t, Decimal(t % 7 - 3)) for t in range(0, 500, 13)] + [("b", 5, Decimal(1))]
-    df = spark.createDataFrame(rows, f"k string, t bigint, v {D}")
-    got = {(r["k"], r["t"]): r["s"] for r in chunked_running_sum(df, "k", "t", "v", "s", chunk_seconds=50).collect()}
-    for k, t, _ in rows:
-        assert got[(k, t)] == sum((v for kk, tt, v in rows if kk == k and tt <= t), Decimal(0))
+def test_running_sums_and_last_values_cross_chunks(spark):
+    known = lambda t: Decimal(t) if t % 3 == 0 else None
+    rows = [("a", t, Decimal(t % 7 - 3), known(t)) for t in range(1, 500, 13)] + [("b", 5, Decimal(1), None)]
+    df = spark.createDataFrame(rows, f"k string, t bigint, v {D}, w {D}")
+    got = {(r["k"], r["t"]): (r["s"], r["last"]) for r in chunked_running(df, "k", "t", {"s": "v"}, {"last": "w"}, chunk_seconds=50).collect()}
+    for k, t, *_ in rows:
+        before = [r for r in rows if r[0] == k and r[1] <= t]
+        assert got[(k, t)] == (sum((r[2] for r in before), Decimal(0)), next((r[3] for r in reversed(before) if r[3] is not None), None))
 
 
 def test_snapshot_matches_brute_force(spark):
