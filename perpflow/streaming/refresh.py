@@ -13,6 +13,7 @@ applied, so a restart skips them; late rows are merged like any other.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from perpflow.functions.measures import abs_notional
 from perpflow.operators.upsert import newest_version_upsert
 from perpflow.plans.common import latest_typed
+from perpflow.plans.sql_parts import TYPED_TRADES
 from perpflow.plans.warehouse import stored_schema
 from perpflow.session import run_folder, shared_root
 from perpflow.sources import store
@@ -140,43 +142,83 @@ def daily_volume_of(trades_df: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume_stream(
+def order_flow_of(trades_df: DataFrame) -> DataFrame:
+    """Buys, sells and liquidations per market and hour of a deduplicated trades table."""
+    sides = {"buy": F.col("size") > 0, "sell": F.col("size") < 0}
+    volume = lambda side: F.coalesce(F.sum(F.when(sides[side], abs_notional("size", "price"))), F.lit(0.0)).alias(f"{side}_volume")
+    return trades_df.where("asset is not null").groupBy("day", "asset", (F.col("timestamp") - F.pmod("timestamp", F.lit(3600))).alias("hour")).agg(
+        *[F.count_if(is_side).alias(f"{side}s") for side, is_side in sides.items()], *map(volume, sides), F.count_if(F.col("order_type") == "Liquidation").alias("liquidations")
+    )
+
+
+def daily_report_stream(
     spark: SparkSession,
     landed_dir: str,
     trades_root: str,
-    daily_root: str,
+    report_root: str,
     checkpoint: str,
+    report: Callable[[DataFrame], DataFrame],
     file_glob: str | None = None,
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keeps a daily volume table exact as trades stream in, late ones included.
+    """Keeps a report with rows by ``day`` exact as trades stream in, late ones included.
 
     Each batch is first merged into the stored trades table (which removes
     repeated copies); then only the days the batch touched, those that a moved
     trade left included, are recomputed from that table - partition pruning reads
-    just those days - and replace their rows in the daily table. No unbounded
-    streaming state is kept, and a batch repeated after a crash touches the same days.
+    just those days - and replace their rows in the report. However late a trade
+    lands, it corrects what was published. No streaming state is kept, so none can
+    grow, and a batch repeated after a crash touches the same days.
     """
     spec = ENTITY_SPECS["trades"]
 
     def refresh_days(trades_path: str, touched: list) -> None:
         if not touched:
             return
-        fresh = daily_volume_of(store.read_version(spark, trades_path, stored_schema(spec)).where(store.in_days(touched)))
-        daily = store.read_current_or_empty(spark, daily_root, fresh.schema)
-        store.write_version(daily.where(~store.in_days(touched)).unionByName(fresh), daily_root)
+        fresh = report(store.read_version(spark, trades_path, stored_schema(spec)).where(store.in_days(touched)))
+        published = store.read_current_or_empty(spark, report_root, fresh.schema)
+        store.write_version(published.where(~store.in_days(touched)).unionByName(fresh), report_root)
 
     return refresh_stream(
         spark, landed_dir, spec, trades_root, checkpoint, file_glob, max_files, available_now, on_merged=refresh_days
     )
 
 
+def daily_volume_stream(spark: SparkSession, landed_dir: str, trades_root: str, daily_root: str, checkpoint: str, **options) -> StreamingQuery:
+    """Trades and volume per day, kept exact by :func:`daily_report_stream`."""
+    return daily_report_stream(spark, landed_dir, trades_root, daily_root, checkpoint, daily_volume_of, **options)
+
+
+def order_flow_stream(spark: SparkSession, landed_dir: str, trades_root: str, flow_root: str, checkpoint: str, **options) -> StreamingQuery:
+    """Order flow per market and hour, kept exact by :func:`daily_report_stream`."""
+    return daily_report_stream(spark, landed_dir, trades_root, flow_root, checkpoint, order_flow_of, **options)
+
+
+def run_order_flow_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    folder = run_folder(spark, "order_flow_stream")
+    order_flow_stream(spark, source_dir, f"{folder}/trades", f"{folder}/flow", f"{folder}/checkpoint", file_glob="trades*.parquet", max_files=max_files).awaitTermination()
+    schema = order_flow_of(spark.createDataFrame([], stored_schema(ENTITY_SPECS["trades"]))).schema
+    return store.read_current_or_empty(spark, f"{folder}/flow", schema).select("asset", "hour", "buys", "sells", "buy_volume", "sell_volume", "liquidations")
+
+
 def run_daily_volume_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     folder = run_folder(spark, "daily_volume_stream")
-    q = daily_volume_stream(spark, source_dir, f"{folder}/trades", f"{folder}/daily_volume", f"{folder}/checkpoint", "trades*.parquet", max_files)
+    q = daily_volume_stream(spark, source_dir, f"{folder}/trades", f"{folder}/daily_volume", f"{folder}/checkpoint", file_glob="trades*.parquet", max_files=max_files)
     q.awaitTermination()
     path = store.current_version(spark, f"{folder}/daily_volume")
     if path is None:
         return spark.createDataFrame([], "day date, trades bigint, volume double")
     return spark.read.parquet(path).select(*DAILY_VOLUME_COLUMNS)
+
+
+# Reference SQL (DuckDB): the order flow of all trades at once.
+
+
+ORDER_FLOW_SQL = f"""
+SELECT asset, timestamp - (timestamp % 3600) AS hour, count(*) FILTER (size > 0) AS buys, count(*) FILTER (size < 0) AS sells,
+       coalesce(sum(abs(CAST(size AS DOUBLE) * CAST(price AS DOUBLE))) FILTER (size > 0), 0) AS buy_volume,
+       coalesce(sum(abs(CAST(size AS DOUBLE) * CAST(price AS DOUBLE))) FILTER (size < 0), 0) AS sell_volume,
+       count(*) FILTER (order_type = 'Liquidation') AS liquidations
+FROM ({TYPED_TRADES}) WHERE asset IS NOT NULL GROUP BY ALL
+"""

@@ -57,6 +57,7 @@ KEYS = {
     "portfolio_value": ["account", "timestamp"],
     "portfolio_with_cash": ["account", "timestamp"],
     "warehouse_reports": ["report"],
+    "order_flow_stream": ["asset", "hour"],
     "market_candles": ["asset", "hour"],
     "open_interest_daily": ["asset", "day"],
     "order_execution": ["market", "order_type"],

@@ -11,7 +11,7 @@ from perpflow.plans.warehouse import backfill_table, refresh_table, stored_schem
 from perpflow.sources import store
 from perpflow.sources.specs import ENTITY_SPECS, TRADES
 from perpflow.sources.tables import read_landed
-from perpflow.streaming.refresh import daily_volume_stream, refresh_stream, stored_table
+from perpflow.streaming.refresh import daily_volume_stream, order_flow_of, order_flow_stream, refresh_stream, stored_table
 
 UTC = dt.timezone.utc
 
@@ -166,3 +166,20 @@ def test_daily_volume_follows_late_and_moved_trades(spark, scratch):
     assert [((r.day - dt.date(1970, 1, 1)).days, r.trades) for r in got] == [(9, 1), (10, 2), (12, 2)]
     # The made-up trades have a size of 1 and the smallest price there is.
     assert [r.volume for r in got] == pytest.approx([1e-18, 2e-18, 2e-18], rel=1e-9, abs=0)
+
+
+def test_order_flow_is_corrected_by_very_late_trades(spark, odd_dir, scratch):
+    raw = read_landed(spark, odd_dir, "trades").withColumn("status", F.lit(""))
+    staged, feed = os.path.join(scratch, "staged"), os.path.join(scratch, "feed")
+    os.makedirs(staged)
+    os.makedirs(feed)
+    files = _land_files(raw, staged, 5)
+    roots = [os.path.join(scratch, n) for n in ("trades", "flow", "checkpoint")]
+    for part in (files[:2], files[2:4], files[4:]):  # every part is a restart
+        for f in part:
+            os.link(f, os.path.join(feed, os.path.basename(f)))
+        order_flow_stream(spark, feed, *roots, file_glob="*.parquet", max_files=1).awaitTermination()
+    want = order_flow_of(typed_table(spark, odd_dir, "trades"))
+    got = spark.read.schema(want.schema).parquet(store.current_version(spark, roots[1]))
+    rounded = lambda df: df.withColumns({c: F.round(c, 4) for c in ("buy_volume", "sell_volume")})
+    assert got.count() == want.count() and rounded(got).exceptAll(rounded(want)).count() == 0
