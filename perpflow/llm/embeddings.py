@@ -89,8 +89,9 @@ def flat_graph(unit: np.ndarray, shard: int = SHARD, degree: int = DEGREE) -> tu
     return graph, np.unique(medoids)
 
 
-def range_search(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray, threshold: float, width: int) -> np.ndarray:
-    """For each query (row) and vector (column): whether it was found within the threshold."""
+def range_search(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray, threshold: float | np.ndarray, width: int) -> np.ndarray:
+    """For each query (row) and vector (column): whether it was found within the threshold, one for all or one for each query."""
+    threshold = np.broadcast_to(threshold, len(queries))
     n, q = len(unit), np.arange(len(queries))
     seen, hit = np.zeros((len(queries), n + 1), bool), np.zeros((len(queries), n), bool)
     seen[:, -1] = True  # the place of missing neighbours
@@ -101,12 +102,13 @@ def range_search(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queri
         row, node = code // n, code % n
         seen[row, node] = True
         near = np.concatenate([np.zeros(0), *[np.einsum("ij,ij->i", queries[row[i : i + 50_000]], unit[node[i : i + 50_000]]) for i in range(0, len(row), 50_000)]])
-        hit[row[near >= threshold], node[near >= threshold]] = True
+        within = near >= threshold[row]
+        hit[row[within], node[within]] = True
         return row, node, near
 
     start = queries @ unit[medoids].T
     seen[:, medoids] = True
-    hit[:, medoids] = start >= threshold
+    hit[:, medoids] = start >= threshold[:, None]
     top = np.argsort(-start, axis=1)[:, :width]
     beam, value = medoids[top], np.take_along_axis(start, top, axis=1)
     done = np.zeros(beam.shape, bool)
@@ -127,8 +129,8 @@ def range_search(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queri
         near_row, near_node = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i in range(0, len(row), 20_000):
             r, m, s = visit(np.repeat(row[i : i + 20_000], graph.shape[1]), graph[node[i : i + 20_000]].reshape(-1))
-            near_row.append(r[s >= threshold])
-            near_node.append(m[s >= threshold])
+            near_row.append(r[s >= threshold[r]])
+            near_node.append(m[s >= threshold[r]])
         row, node = np.concatenate(near_row), np.concatenate(near_node)
     return hit
 
@@ -140,25 +142,26 @@ def _without_self(hit: np.ndarray, at: np.ndarray) -> np.ndarray:
     return hit
 
 
-def audited_graph(unit: np.ndarray, home: np.ndarray, asked: np.ndarray, threshold: float, recall: float, width: int, audited: int) -> tuple[np.ndarray | None, np.ndarray | None, int]:
+def audited_graph(unit: np.ndarray, home: np.ndarray, asked: np.ndarray, threshold: float, recall: float, width: int, audited: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Graph and medoids of ``home``, the first vectors of ``unit``, and the search width that finds enough.
 
-    Up to ``audited`` of the vectors ``asked`` that have a partner besides themselves are
-    searched both ways, and each counts alike, however many partners it has. A width of
-    ``len(home)`` stands for comparing with all, as where too few have a partner to tell.
+    Up to ``audited`` of the vectors ``asked`` are compared with all. Each must find its
+    partners within the threshold or, where it has none, the nearest vector, which is the
+    harder task; each counts alike, however many partners it has. The width doubles until
+    the mean share found is ``recall`` or the search has room for every vector.
     """
-    drawn = np.random.default_rng(0).permutation(asked)[: 8 * audited]
-    truth = _without_self(unit[drawn] @ home.T >= threshold, drawn)
-    some = np.flatnonzero(truth.any(axis=1))[:audited]
-    if len(some) < audited or width >= len(home):
-        return None, None, len(home)
-    drawn, truth = drawn[some], truth[some]
     graph, medoids = flat_graph(home)
+    drawn = np.random.default_rng(0).permutation(asked)[:audited]
+    near = unit[drawn] @ home.T
+    own = np.flatnonzero(drawn < len(home))
+    near[own, drawn[own]] = -np.inf
+    limit = np.minimum(near.max(axis=1), threshold)
+    truth = near >= limit[:, None]
     while width < len(home):
-        found = range_search(home, graph, medoids, unit[drawn], threshold, width) & truth
+        found = range_search(home, graph, medoids, unit[drawn], limit, width) & truth
         if (found.sum(axis=1) / truth.sum(axis=1)).mean() >= recall:
             break
-        width *= 4
+        width *= 2
     return graph, medoids, min(width, len(home))
 
 
@@ -178,7 +181,7 @@ def _region_task(threshold: float, recall: float, width: int, audited: int) -> C
         groups, count = Groups(len(unit)), np.zeros(len(unit), np.int64)
         for i in range(0, len(asked), QUERIES):
             at = asked[i : i + QUERIES]
-            hit = range_search(home, graph, medoids, unit[at], threshold, beam) if beam < len(home) else unit[at] @ home.T >= threshold
+            hit = range_search(home, graph, medoids, unit[at], threshold, beam)
             _without_self(hit, at)
             count[at] = hit @ copies[: len(home)]
             row, node = np.nonzero(hit)
