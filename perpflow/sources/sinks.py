@@ -1,8 +1,11 @@
-"""Report sinks: JSON records and CSV with a header."""
+"""Report sinks, JSON records and CSV with a header, and the file forms that deliveries come in."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+WRITTEN_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def write_json_records(df: DataFrame, path: str, single_file: bool = True) -> str:
@@ -45,3 +48,30 @@ def publish_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame
     stored = spark.read.schema(df.schema).parquet(f"{path}/table")
     write_csv(stored, f"{path}/csv", single_file)
     return stored
+
+
+def _row_groups(df: DataFrame, size: int) -> tuple[DataFrame, Column]:
+    """``df`` in groups of up to ``size`` rows that are read together, and each group's rows as an array."""
+    numbered = df.select(F.struct("*").alias("row"), F.floor(F.monotonically_increasing_id() / size).alias("page"))
+    return numbered.groupBy("page").agg(F.collect_list("row").alias("rows")), F.col("rows")
+
+
+def write_entity_pages(df: DataFrame, path: str, entity: str, size: int = 1000) -> str:
+    """Response pages as an indexer serves them: on each line an object whose field ``entity`` lists up to ``size`` rows."""
+    pages, rows = _row_groups(df, size)
+    pages.select(F.to_json(F.struct(rows.alias(entity)), WRITTEN_TIMESTAMPS)).write.mode("errorifexists").text(path)
+    return path
+
+
+def write_json_arrays(df: DataFrame, path: str, size: int = 1000) -> str:
+    """JSON arrays of up to ``size`` records, one array on each line."""
+    arrays, rows = _row_groups(df, size)
+    arrays.select(F.to_json(rows, WRITTEN_TIMESTAMPS)).write.mode("errorifexists").text(path)
+    return path
+
+
+def write_exact_csv(df: DataFrame, path: str) -> str:
+    """CSV of text columns, without a header, that keeps every text: values are quoted, NULL is an empty field without quotes."""
+    quoted = [F.coalesce(F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"')), F.lit("")) for c in df.columns]
+    df.select(F.concat_ws(",", *quoted)).write.mode("errorifexists").text(path)
+    return path

@@ -62,6 +62,11 @@ KEYS = {
     "open_interest_daily": ["asset", "day"],
     "order_execution": ["market", "order_type"],
     "trader_retention": ["day"],
+    "account_statements": ["account", "month"],
+    "trader_performance": ["account"],
+    "funding_payments": ["account", "asset"],
+    "price_stress_test": ["block", "market", "move"],
+    "delivery_profile": ["delivery", "column_name"],
     "running_margin": ["type", "id"],
     "liquidation_prices": ["block", "account", "market_key"],
     "token_distribution": ["address"],
