@@ -73,6 +73,13 @@ def _best_branches(messages: DataFrame, branches: int) -> DataFrame:
     return path.join(rooted.select("tree", "id", "depth"), ["tree", "id"]).select("tree", "rank", "depth", "id")
 
 
+def single_branch(rows: DataFrame) -> DataFrame:
+    """Conversations (``conv_id, turn, role, text``) as trees of one branch: each row replies to the one before it by turn."""
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    numbered = rows.withColumn("id", F.row_number().over(order).cast("bigint"))
+    return numbered.select(F.col("conv_id").alias("tree"), "id", F.when(F.col("id") > 1, F.col("id") - 1).alias("parent"), "role", "text", F.lit(1.0).alias("score"))
+
+
 def format_branches(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
     """One training text per chosen branch: ``tree, rank, formatted, loss_turns``.
 

@@ -161,12 +161,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_
     spark = docs.sparkSession
     bound_batches(spark)
     kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
-    out = docs.select(*kept)
+    out = docs.select(F.struct(*kept).alias("_doc"), F.col(text_column).alias("_text"))
     for i, items in enumerate(_pattern_blocks(benchmark, window, item_column, item_text_column, block_bytes)):
         search = _searcher(spark.sparkContext.broadcast(build_index(items)))
         if i:
             shared_root(spark)
             out = out.checkpoint()
-        found = search(text_column)
-        out = out.select(*out.columns, found.alias("_found")) if not i else out.select(*kept, F.struct(F.col("_found.n_words"), F.array_union("_found.hits", found["hits"]).alias("hits"), F.array_union("_found.items", found["items"]).alias("items")).alias("_found"))
-    return out.select(*kept, "_found.n_words", F.col("_found.hits").alias("hits"), F.array_sort("_found.items").alias("items"))
+        found = search("_text")
+        if i:
+            found = F.struct(F.col("_found.n_words"), F.array_union("_found.hits", found["hits"]).alias("hits"), F.array_union("_found.items", found["items"]).alias("items"))
+        out = out.select("_doc", "_text", found.alias("_found"))
+    return out.select("_doc.*", "_found.n_words", F.col("_found.hits").alias("hits"), F.array_sort("_found.items").alias("items"))

@@ -148,7 +148,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[PathRule, ...
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "bad_rate")]
     known = rate_hosts(pages.select(url_host(url_column).alias("host")).distinct(), outcomes, **options).withColumnRenamed("host", "_host")
-    parts = pages.select(*kept, url_host(url_column).alias("_host"), url_path(url_column).alias("_path")).join(known, "_host", "left")
+    parts = pages.select(F.struct(*kept).alias("_page"), url_host(url_column).alias("_host"), url_path(url_column).alias("_path")).join(known, "_host", "left")
     ruled = parts.withColumn("_rule", match_rule(F.col("_host"), F.col("_path"), rules))
     verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("lower") > limit, F.lit(BLOCK)).otherwise(F.lit(ALLOW)))
-    return ruled.select(*kept, F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_rule.rule").alias("rule"), verdict.alias("verdict"), "bad_rate")
+    return ruled.select("_page.*", F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_rule.rule").alias("rule"), verdict.alias("verdict"), "bad_rate")

@@ -33,15 +33,17 @@ SCRIPTS = (
     (0x0041, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"), (0x0600, "arabic"),
     (0x0900, "devanagari"), (0x0980, "indic"), (0x0E00, "thai"), (0x0E80, "other"), (0x10A0, "georgian"), (0x1100, "hangul"),
     (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"), (0x3100, "other"),
-    (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"),
+    (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"),
 )
 SCRIPT_NAMES = ("other", "latin", "greek", "cyrillic", "armenian", "hebrew", "arabic", "devanagari", "indic", "thai", "georgian", "hangul", "kana", "han")
+#: No letters are assigned from here on.
+LAST_PLANE = 0x40000
 
 
 @functools.cache
 def _letters() -> np.ndarray:
     """For each code point: 0 for no letter, else 1 + the number of its script."""
-    found = np.array([unicodedata.category(chr(i))[0] == "L" for i in range(0x30000)])
+    found = np.array([unicodedata.category(chr(i))[0] == "L" for i in range(LAST_PLANE)])
     firsts, names = zip(*SCRIPTS, strict=True)
     script = np.array([0, *[SCRIPT_NAMES.index(n) for n in names]])[np.searchsorted(firsts, np.arange(len(found)), "right")]
     return np.where(found, script + 1, 0).astype(np.uint8)
@@ -68,7 +70,7 @@ def split_words(texts: list[str], orders: tuple[int, ...] = ORDERS, bits: int =
     """The words of lower-cased texts with their n-grams of some orders, edges included, hashed to ``bits`` bits."""
     joined = "\n" + "".join(_lower(t) + "\n" for t in texts)
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    kind = _letters()[np.minimum(codes, 0x2FFFF)]
+    kind = _letters()[np.minimum(codes, LAST_PLANE - 1)]
     letter = kind > 0
     edge = np.diff(letter.view(np.int8))
     starts, ends = np.flatnonzero(edge == 1) + 1, np.flatnonzero(edge == -1) + 1

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpflow.llm import decontamination, embeddings, language, resampling, secrets, sentencepieces, simhash, toxicity, warc, word_model
+from perpflow.llm import chat, decontamination, embeddings, language, resampling, secrets, sentencepieces, simhash, toxicity, warc, word_model
 from perpflow.llm.common import id_remainder, read_table
 from perpflow.session import run_folder
 
@@ -73,6 +73,15 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return warc.read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def formatted_turns(rows: DataFrame) -> DataFrame:
+    """Formats conversations (``conv_id, turn, role, text``) and returns what the texts hold when read back."""
+    texts = chat.format_branches(chat.single_branch(rows))
+    trained = chat.trained_text(F.col("formatted"), F.col("loss_turns"))
+    read = texts.select(F.col("tree").alias("conv_id"), chat.read_turns(F.col("formatted")).alias("turns"), trained.alias("trained"), F.length("formatted").cast("bigint").alias("formatted_chars"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
+
+
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labelled ones is held out from learning."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
