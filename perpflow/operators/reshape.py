@@ -43,6 +43,23 @@ def asset_debts(summaries: DataFrame) -> DataFrame:
     ).select("block", "timestamp", "asset", "market_debt")
 
 
-def pivot_markets(df: DataFrame, ids: Sequence[str], column: str, value: str, values: Sequence[str]) -> DataFrame:
-    """Long to wide: one column per value of ``column`` (values given, so no extra pass)."""
-    return df.groupBy(*ids).pivot(column, list(values)).agg(F.first(value))
+def column_names(labels: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """A column name for each label: the label itself, numbered where it is taken (``block_2``); case doesn't tell names apart."""
+    used, out = {t.lower() for t in taken}, []
+    free = {name.lower() for name in labels}
+    for name in labels:
+        own, k = name, 2
+        while own.lower() in used or (own != name and own.lower() in free):
+            own, k = f"{name}_{k}", k + 1
+        used.add(own.lower())
+        out.append(own)
+    return out
+
+
+def pivot_markets(df: DataFrame, ids: Sequence[str], column: str, value: str, values: Sequence[str], taken: Sequence[str] = ()) -> DataFrame:
+    """Long to wide: one column per value of ``column`` (values given, so no extra pass).
+
+    A value that is the name of an id, of a column in ``taken`` or of an earlier value gets a number after it.
+    """
+    wide = df.groupBy(*ids).pivot(column, list(values)).agg(F.first(value))
+    return wide.toDF(*ids, *column_names(values, [*ids, *taken]))

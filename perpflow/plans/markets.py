@@ -156,7 +156,7 @@ def debt_assets(summaries: DataFrame) -> list[str]:
 def market_debt_wide(summaries: DataFrame, assets: list[str] | None = None) -> DataFrame:
     """One row per summary block with one debt column per asset (charts and spreadsheets)."""
     assets = debt_assets(summaries) if assets is None else assets
-    wide = pivot_markets(asset_debts(summaries).drop("timestamp"), ["block"], "asset", "market_debt", assets)
+    wide = pivot_markets(asset_debts(summaries).drop("timestamp"), ["block"], "asset", "market_debt", assets, taken=["timestamp"])
     # Every summary block gets a row, also one whose entries are all empty or invalid.
     return summaries.select("block", "timestamp").join(wide, "block", "left")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from perpflow.operators.asof import snapshot_at_blocks
 from perpflow.operators.grid import block_calendar_ticks, checkpoint_grid, pending_checkpoints, window_blocks
+from perpflow.operators.reshape import column_names, pivot_markets
 from perpflow.operators.series import chunked_running, cumulative_asof, first_seen_counts, set_add_ledger, trailing_rows_sum
 from perpflow.operators.upsert import append_new_keys, newest_version_upsert, upsert_by_key
 
@@ -153,3 +154,12 @@ def test_dense_rank_in_buckets_matches_window(spark):
     for buckets in (1, 7, 256):
         got = {r["account"]: r["rank"] for r in dense_rank_desc(df, "tier", "pnl_pct", "rank", buckets=buckets).collect()}
         assert got == want
+
+
+def test_pivot_gives_clashing_labels_columns_of_their_own(spark):
+    rows = spark.createDataFrame([(1, "block", 5), (1, "ETH", 6), (2, "eth", 7), (2, "timestamp", 8), (2, "a.b", 9)], "block int, asset string, debt int")
+    labels = ["ETH", "a.b", "block", "eth", "timestamp"]
+    got = pivot_markets(rows, ["block"], "asset", "debt", labels, taken=["timestamp"]).orderBy("block")
+    assert got.columns == ["block", "ETH", "a.b", "block_2", "eth_2", "timestamp_2"]
+    assert [tuple(r) for r in got.collect()] == [(1, 6, None, 5, None, None), (2, None, 9, None, 7, 8)]
+    assert column_names(["block", "block_2"], ["block"]) == ["block_3", "block_2"]
