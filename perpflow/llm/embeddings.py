@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by a robust-pruned flat graph.
 
-Vectors with equal labels are compared by cosine. A label's vectors lie in one or more
-regions. The vectors at home in a region and those that search it are cut into blocks of
-bounded size, and each task searches one block for another. In a task, overlapping cluster
+Vectors with equal labels are compared by cosine. A large label's vectors lie in several
+regions, which overlap: a vector also searches the regions near its own, as far as
+partners at the threshold were seen to lie. The vectors at home in a region and those that
+search it are cut into blocks of bounded size, and each task searches one block for another. In a task, overlapping cluster
 shards give every vector its nearest neighbours, of which robust pruning keeps those that
 lead in different directions; the shards' lists are united into one flat graph. A greedy
 search from the shards' medoids leads each query to its surroundings, and from there the
@@ -90,8 +91,13 @@ def flat_graph(unit: np.ndarray, shard: int = SHARD, degree: int = DEGREE) -> tu
 
 
 def range_search(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray, threshold: float | np.ndarray, width: int) -> np.ndarray:
-    """For each query (row) and vector (column): whether it was found within the threshold, one for all or one for each query."""
+    """For each query (row) and vector (column): whether it was found within the threshold, one for all or one for each query.
+
+    A search with room for every vector compares the queries with all.
+    """
     threshold = np.broadcast_to(threshold, len(queries))
+    if width >= len(unit):
+        return queries @ unit.T >= threshold[:, None]
     n, q = len(unit), np.arange(len(queries))
     seen, hit = np.zeros((len(queries), n + 1), bool), np.zeros((len(queries), n), bool)
     seen[:, -1] = True  # the place of missing neighbours
@@ -148,20 +154,23 @@ def audited_graph(unit: np.ndarray, home: np.ndarray, asked: np.ndarray, thresho
     Up to ``audited`` of the vectors ``asked`` are compared with all. Each must find its
     partners within the threshold or, where it has none, the nearest vector, which is the
     harder task; each counts alike, however many partners it has. The width doubles until
-    the mean share found is ``recall`` or the search has room for every vector.
+    the mean share found is ``recall``. If eight times the width isn't enough, the search
+    gets room for every vector.
     """
     graph, medoids = flat_graph(home)
     drawn = np.random.default_rng(0).permutation(asked)[:audited]
     near = unit[drawn] @ home.T
     own = np.flatnonzero(drawn < len(home))
     near[own, drawn[own]] = -np.inf
-    limit = np.minimum(near.max(axis=1), threshold)
+    # The search sums products in another order, so the nearest vector's cosine may come out a little lower.
+    limit = np.minimum(near.max(axis=1) - 1e-9, threshold)
     truth = near >= limit[:, None]
+    widest = 8 * width
     while width < len(home):
         found = range_search(home, graph, medoids, unit[drawn], limit, width) & truth
         if (found.sum(axis=1) / truth.sum(axis=1)).mean() >= recall:
             break
-        width *= 2
+        width = 2 * width if width < widest else len(home)
     return graph, medoids, min(width, len(home))
 
 
@@ -195,44 +204,74 @@ def _region_task(threshold: float, recall: float, width: int, audited: int) -> C
 
 @dataclass
 class Regions:
-    """Centres of the regions of each large class of comparable vectors."""
+    """Centres of the regions of a large class of comparable vectors, and how far its searches reach over a border."""
 
-    by_class: dict[tuple, np.ndarray]
+    centres: np.ndarray
+    reach: float
 
+    def searched(self, unit: np.ndarray) -> list[int]:
+        """The regions that a vector searches, its own first."""
+        near = self.centres @ unit
+        own = int(near.argmax())
+        open_ = near[own] - near <= self.reach * np.linalg.norm(self.centres - self.centres[own], axis=1)
+        return [own, *[int(i) for i in np.flatnonzero(open_) if i != own]]
 
-def _placed(vectors: DataFrame, threshold: float, region_size: int, sampled: int) -> DataFrame:
-    """Rows by task (``region, home_block, asked_block``): each vector meets all vectors at home where a link may lead.
 
-    A vector is at ``home`` in one region and is ``asked`` there and in others. If x and y are at most d apart and y is nearest to centre c, then x is at most
-    d * |own centre - c| farther from c than from its own centre, so no link is lost.
-    Of each region, one task has about ``region_size`` vectors at home and as many asked
-    ones at most, however many visit it and however alike they are.
+def search_reach(unit: np.ndarray, own: np.ndarray, threshold: float, recall: float, block: int = 1024) -> float:
+    """The reach at which a share ``recall`` of partners at the threshold, the farthest there are, is met.
+
+    If x and y are at most d apart and y is nearest to centre c, then x is at most
+    d * |own centre - c| farther from c than from its own centre: a reach of d loses no
+    partner. Only a partner that lies straight across the border needs so much. So each
+    sampled vector gets a partner at the threshold, in the direction of the nearest other
+    vector of the sample, and the reach that these need is measured.
+    """
+    most = float(np.sqrt(2 - 2 * threshold)) + 1e-9
+    if recall >= 1 or len(unit) < 2:
+        return most
+    needed = []
+    for i in range(0, len(unit), block):
+        x = unit[i : i + block]
+        near = x @ unit.T
+        near[near > 1 - 1e-9] = -np.inf  # itself and its copies
+        aside = unit[near.argmax(axis=1)]
+        aside = aside - np.einsum("ij,ij->i", aside, x)[:, None] * x
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        partner = (threshold * x + np.sqrt(1 - threshold**2) * aside) @ own.T
+        near = x @ own.T
+        home, there, row = near.argmax(axis=1), partner.argmax(axis=1), np.arange(len(x))
+        apart = np.linalg.norm(own[home] - own[there], axis=1)
+        needed.append((near[row, home] - near[row, there]) / np.maximum(apart, 1e-12))
+    return min(most, float(np.quantile(np.concatenate(needed), recall, method="higher")) + 1e-9)
+
+
+def _placed(vectors: DataFrame, threshold: float, region_size: int, sampled: int, recall: float = 1.0) -> DataFrame:
+    """Rows by task (``region, home_block, asked_block``): each vector meets the vectors at home where links lead.
+
+    A vector is at ``home`` in one region and is ``asked`` there and in those within its
+    reach. With a ``recall`` of 1 no link is lost. One task has about ``region_size``
+    vectors of a region at home and as many asked ones at most, however many visit it and
+    however alike they are.
     """
     large = {(r["label"], r["size"]): r["count"] for r in vectors.groupBy("label", "size").count().where(F.col("count") > region_size).collect()}
     if not large:
         return vectors.select("*", *[F.lit(0).alias(c) for c in TASK], F.lit(True).alias("home"), F.lit(True).alias("asked"))
     drawn = vectors.where(sampled_share(sum(large.values()), sampled, F.col("id"))).select("label", "size", "embedding").toPandas()
-    known: dict[tuple, np.ndarray] = {}
+    known: dict[tuple, Regions] = {}
     for key, own in drawn.groupby(["label", "size"])["embedding"]:
         if key in large:
             unit = np.stack(own.to_numpy()).astype(np.float64)
-            known[key] = centres(unit / np.linalg.norm(unit, axis=1, keepdims=True), -(-2 * large[key] // region_size))
-    shared = vectors.sparkSession.sparkContext.broadcast(Regions(known))
-    reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            own = centres(unit, -(-2 * large[key] // region_size))
+            known[key] = Regions(own, search_reach(unit, own, threshold, recall))
+    shared = vectors.sparkSession.sparkContext.broadcast(known)
 
     @F.pandas_udf("array<int>")
     def regions(label: pd.Series, size: pd.Series, embedding: pd.Series) -> pd.Series:
         out = []
         for key, vector in zip(zip(label, size, strict=True), embedding, strict=True):
-            own = shared.value.by_class.get(key)
-            if own is None:
-                out.append([0])
-                continue
             unit = np.asarray(vector, np.float64)
-            near = own @ (unit / np.linalg.norm(unit))
-            best = int(near.argmax())
-            open_ = near[best] - near <= reach * np.linalg.norm(own - own[best], axis=1)
-            out.append([best, *[int(i) for i in np.flatnonzero(open_) if i != best]])
+            out.append(shared.value[key].searched(unit / np.linalg.norm(unit)) if key in shared.value else [0])
         return pd.Series(out)
 
     placed = vectors.withColumn("regions", regions("label", "size", "embedding")).checkpoint()
@@ -257,8 +296,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
     vector with that id is kept. Vectors without a label, of different lengths, or
     that are null, zero or hold null or non-finite numbers link with nothing. Equal
     vectors are searched once. Region centres are fitted on up to about ``sampled``
-    vectors; ``audited`` vectors with partners
-    measure the recall of each task.
+    vectors. Searches within a task and across regions are each as wide as a share
+    ``recall`` of partners needs, measured on samples (``audited`` vectors in each task);
+    1 finds every link across regions.
     """
     spark = vectors.sparkSession
     shared_root(spark)
@@ -266,7 +306,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall:
     rows = vectors.select("vec_id", "label", "embedding", sound.alias("sound"))
     distinct = rows.where("sound").groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     distinct = distinct.select(F.monotonically_increasing_id().alias("id"), "first", "copies", "label", F.size("embedding").alias("size"), "embedding").checkpoint()
-    placed = _placed(distinct.select("id", "copies", "label", "size", "embedding"), threshold, region_size, sampled)
+    placed = _placed(distinct.select("id", "copies", "label", "size", "embedding"), threshold, region_size, sampled, recall)
     found = placed.groupBy("label", "size", *TASK).applyInPandas(_region_task(threshold, recall, width, audited), "id bigint, other bigint, found bigint").checkpoint()
     counts = found.groupBy("id").agg(F.sum("found").alias("found"))
     roots = connected_components(found.where("id != other").select(F.col("id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "id")

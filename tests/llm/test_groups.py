@@ -118,6 +118,23 @@ def test_tasks_of_large_labels_are_bounded_and_meet_all_links(spark):
     assert met[unit @ unit.T >= 0.93].all()
 
 
+def test_large_labels_search_few_regions_and_meet_most_links(spark):
+    rng = np.random.default_rng(3)
+    first = rng.normal(size=(2000, 32))
+    unit = np.concatenate([first, first + rng.normal(size=first.shape) * 0.35])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, 1, 1, 32, v.tolist()) for i, v in enumerate(unit)], "id long, copies long, label int, size int, embedding array<double>")
+    every, most = (embeddings._placed(table, 0.93, 200, 20_000, recall).drop("embedding").toPandas() for recall in (1.0, 0.98))
+    assert most["region"].nunique() == every["region"].nunique() > 30
+    assert most["asked"].sum() < every["asked"].sum() / 3
+    met = np.zeros((4000, 4000), bool)
+    for _, task in most.groupby([c for c in most.columns if c not in ("id", "copies", "home", "asked")]):
+        met[np.ix_(task["id"][task["asked"]], task["id"][task["home"]])] = True
+    links = np.triu(unit @ unit.T >= 0.93, 1)
+    assert links.sum() > 500
+    assert met[links].mean() >= 0.95
+
+
 @pytest.mark.parametrize("crowd", ["visitors without partners", "near copies"])
 def test_links_of_few_are_found_among_many(crowd):
     rng = np.random.default_rng(9)
@@ -144,6 +161,12 @@ def test_graph_search_finds_nine_tenths(spark):
     assert hit.sum() >= 0.9 * truth.sum()
 
 
+def test_nearest_of_spread_vectors_is_found_without_comparing_all():
+    unit = np.random.default_rng(7).normal(size=(2000, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    assert embeddings.audited_graph(unit, unit, np.arange(2000), 0.93, 0.9, 24, 64)[2] <= 96
+
+
 def test_groups_of_documents_equal_brute_force(spark, small_dir):
     rows = simhash.near_duplicate_groups(read_table(spark, small_dir, "documents")).select("doc_id", F.col("code"), "component_id").collect()
     codes = sorted({r.code % (1 << 64) for r in rows})
