@@ -288,7 +288,7 @@ def _placed(vectors: DataFrame, threshold: float, region_size: int, sampled: int
     return visits.select(*vectors.columns, "region", F.explode(F.concat(asks, waits)).alias("_task")).select(*vectors.columns, "region", "_task.*")
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.98, width: int = 24, audited: int = 64, region_size: int = 8192, sampled: int = 20_000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.98, width: int = 24, audited: int = 64, region_size: int = 2048, sampled: int = 20_000) -> DataFrame:
     """Links of ``vec_id, embedding, label``: ``vec_id, n_links, component_id, kept``, one row per input row.
 
     ``n_links`` counts the other vectors with a cosine of ``threshold`` or more and
