@@ -9,7 +9,7 @@ another one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +78,17 @@ def merge_rule(spec: EntitySpec):
     return lambda stored, updates: upsert_by_key(stored, updates, spec.key)
 
 
-def refresh_table(spark: SparkSession, root: str, landed: DataFrame, spec: EntitySpec, lookback: int = 0) -> str:
+def refresh_table(
+    spark: SparkSession, root: str, landed: DataFrame, spec: EntitySpec, lookback: int = 0, counted: Callable[[int, int], None] | None = None
+) -> str:
     """Incremental load from the stored high-water mark; returns the path of the current version.
 
     Rows with ``timestamp >= mark - lookback`` are taken (all of them when
     the table is empty), decoded and reduced to one row per key, then
     upserted. Event tables replace stored keys outright; order versions are
     merged so the newest one wins. Only the days that the taken rows touch are
-    rewritten. Rerunning the same input changes nothing.
+    rewritten. Rerunning the same input changes nothing. ``counted`` is told how many
+    keys were taken into a stored table and how many of them it had.
     """
     schema = stored_schema(spec)
     path = store.current_version(spark, root)
@@ -94,7 +97,7 @@ def refresh_table(spark: SparkSession, root: str, landed: DataFrame, spec: Entit
     store.finish_loads(spark, path)
     mark = event_mark(store.read_version(spark, path, schema))
     taken = landed if mark is None else landed.where(F.col("timestamp") >= F.lit(mark - lookback))
-    store.replace_days(spark, path, schema, latest_typed(taken, spec, keep_lineage=True), merge_rule(spec), spec.key)
+    store.replace_days(spark, path, schema, latest_typed(taken, spec, keep_lineage=True), merge_rule(spec), spec.key, counted=counted)
     return path
 
 
@@ -256,17 +259,14 @@ def load_history(spark: SparkSession, source_dir: str, name: str, warehouse: str
     log, after = [], None
     for number, until in enumerate([*map(as_timestamp, times), None], 1):
         landed = _landed(spark, source_dir, name, until, after)
-        path = store.current_version(spark, root)
-        stored = store.read_current_or_empty(spark, root, schema)
-        mark = event_mark(stored) if path else None
-        taken = landed if mark is None else landed.where(F.col("timestamp") >= mark)
+        before = store.current_version(spark, root)
+        mark = event_mark(store.read_version(spark, before, schema)) if before else None
         seen = landed.agg(F.count("*"), F.count_if(F.lit(True) if mark is None else F.col("timestamp") >= mark)).first()
-        ids = taken.select(spec.key).distinct()
-        known = stored.select(spec.key).join(ids, spec.key, "left_semi").count() if mark is not None and seen[1] else 0
-        found = ids.count() if seen[1] else 0
-        if seen[0] or path is None:
-            path = refresh_table(spark, root, landed, spec)
-        log.append((number, spec.table, seen[0], mark, seen[1], found - known, known, store.read_version(spark, path, schema).count()))
+        found = []
+        path = refresh_table(spark, root, landed, spec, counted=lambda *keys: found.extend(keys)) if seen[0] or before is None else before
+        rows = store.read_version(spark, path, schema).count()
+        taken, known = found or ((rows, 0) if before is None else (0, 0))
+        log.append((number, spec.table, seen[0], mark, seen[1], taken - known, known, rows))
         after = until
     return log
 

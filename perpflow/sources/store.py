@@ -10,6 +10,7 @@ Old versions are left in place for readers that still use them.
 Loads that add to a large table don't copy it. They replace the day folders they
 touch inside the current version (:func:`replace_days`), by way of a staged copy of
 those days, so that a load that fails on the way can be finished by the next one.
+Days that are new to the table move from there into place and aren't written again.
 """
 
 from __future__ import annotations
@@ -56,6 +57,12 @@ def current_version(spark: SparkSession, root: str, before: str | None = None) -
     return None
 
 
+def _in_ranges(df: DataFrame, keys: list[str]) -> DataFrame:
+    spark = df.sparkSession
+    ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionByRange(ranges, *keys)
+
+
 def write_version(
     df: DataFrame,
     root: str,
@@ -75,10 +82,7 @@ def write_version(
     """
     path = f"{root.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     if partition_by:
-        keys = [partition_by] + ([cluster_by] if cluster_by and cluster_by in df.columns else [])
-        spark = df.sparkSession
-        ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        df = df.repartitionByRange(ranges, *keys)
+        df = _in_ranges(df, [partition_by] + ([cluster_by] if cluster_by and cluster_by in df.columns else []))
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -105,13 +109,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _apply(spark: SparkSession, staged: str, path: str) -> None:
-    """Puts staged days in the place of the table's own, then marks them as applied."""
-    rows = spark.read.parquet(staged)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    """Puts staged days in the place of the table's own, then marks them as applied.
+
+    Each staged folder holds its day in full, so an interrupted call can be repeated.
+    """
+    fs, rows = _fs(spark, f"{staged}/rows")
+    folders = [status.getPath() for status in fs.listStatus(rows) if status.isDirectory()]
+    new = [folder for folder in folders if not _exists(spark, f"{path}/{folder.getName()}")]
+    for folder in new:
+        if not fs.rename(folder, _fs(spark, f"{path}/{folder.getName()}")[1]):
+            raise OSError(f"could not move {folder} into {path}")
+    if len(new) < len(folders):
+        stored_before = spark.read.parquet(f"{staged}/rows")
+        stored_before.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     fs, done = _fs(spark, f"{staged}/_APPLIED")
     fs.create(done, True).close()
 
 
+def _staged_in_full(spark: SparkSession, staged: str) -> bool:
+    """Whether all rows of a load are staged: the list of its days is written after them."""
+    return _exists(spark, f"{staged}/days/_SUCCESS")
+
+
 def _stage_folder(path: str) -> str:
     root, version = path.rsplit("/", 1)
     return f"{root}/staged-{version}"
@@ -122,7 +141,7 @@ def finish_loads(spark: SparkSession, path: str) -> None:
     fs, folder = _fs(spark, _stage_folder(path))
     for status in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()) if fs.exists(folder) else []:
         staged = f"{_stage_folder(path)}/{status.getPath().getName()}"
-        if _exists(spark, f"{staged}/_SUCCESS") and not _exists(spark, f"{staged}/_APPLIED"):
+        if _staged_in_full(spark, staged) and not _exists(spark, f"{staged}/_APPLIED"):
             _apply(spark, staged, path)
 
 
@@ -135,33 +154,42 @@ def replace_days(
     key: str = "id",
     load: str | None = None,
     then: Callable[[list[dt.date | None]], None] | None = None,
+    counted: Callable[[int, int], None] | None = None,
 ) -> list[dt.date | None]:
     """Merges ``updates`` into a version that is partitioned by ``day``; returns the days it touched.
 
     Touched are the days of the updates and those where rows of the same keys are stored,
-    found by reading only ``key`` and ``day``. ``merge(stored, updates)`` sees these days
+    found by reading only ``key`` and ``day``; a hash stands for the key there, as two keys
+    that share one cost no more than a day written again. ``merge(stored, updates)`` sees these days
     alone, and only their folders are replaced, by Spark's dynamic partition overwrite. A
     day that loses its last row keeps its folder, with a row that readers never see.
 
     The new content of the days is staged first. A load that is repeated under the same
     name ``load`` after a failure uses what it had staged. ``then`` is called with the
-    touched days before the staged copy is removed. There may be one writer at a time.
+    touched days before the staged copy is removed. ``counted`` is told how many rows the
+    updates have and how many stored rows have their keys. There may be one writer at a time.
     """
     staged = f"{_stage_folder(path)}/{load or uuid.uuid4().hex}"
-    begun_before = _exists(spark, f"{staged}/_SUCCESS")
+    begun_before = _staged_in_full(spark, staged)
     if not begun_before:
         stored = read_version(spark, path, schema)
         updates = updates.select(*schema.fieldNames()).checkpoint()
-        moved = stored.select(key, "day").join(updates.select(key), key, "left_semi").select("day")
-        touched = [r[0] for r in updates.select("day").union(moved).distinct().collect()]
+        hashed = F.xxhash64(key).alias("_key")
+        moved = [r[0] for r in stored.select(hashed, "day").join(updates.select(hashed), "_key", "left_semi").select("day").distinct().collect()]
+        if counted:
+            known = stored.where(in_days(moved)).select(key).join(updates.select(key), key, "left_semi").count() if moved else 0
+            counted(updates.count(), known)
+        touched = list({r[0] for r in updates.select("day").distinct().collect()}.union(moved))
         if not touched:
             return []
         merged = merge(stored.where(in_days(touched)), updates).select(*schema.fieldNames())
         keepers = spark.createDataFrame([(d, True) for d in touched], f"day date, {KEEPS_DAY} boolean")
-        merged.unionByName(keepers, allowMissingColumns=True).repartitionByRange("day", key).write.mode("overwrite").parquet(staged)
+        rows = _in_ranges(merged.unionByName(keepers, allowMissingColumns=True), ["day", key])
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{staged}/rows")
+        keepers.select("day").coalesce(1).write.mode("overwrite").parquet(f"{staged}/days")
+    days = [r[0] for r in spark.read.parquet(f"{staged}/days").collect()]
     if not _exists(spark, f"{staged}/_APPLIED"):
         _apply(spark, staged, path)
-    days = [r[0] for r in spark.read.parquet(staged).where(KEEPS_DAY).select("day").collect()]
     if then:
         then(days)
     if not begun_before:

@@ -55,6 +55,17 @@ def test_an_interrupted_load_is_finished_by_the_next(spark, scratch, monkeypatch
     assert _ids(spark, path) == {"a": 3, "b": 5, "c": 4, "d": 6}
 
 
+def test_days_new_to_the_table_are_written_once(spark, scratch, monkeypatch):
+    root, staged, apply = os.path.join(scratch, "trades"), set(), store._apply
+    path = backfill_table(_landed_trades(spark, [("a", 3 * DAY, "1", 0)]), TRADES, root)
+    monkeypatch.setattr(store, "_apply", lambda spark, folder, path: (staged.update(map(os.path.basename, _files(folder))), apply(spark, folder, path)))
+    refresh_table(spark, root, _landed_trades(spark, [("a", 3 * DAY, "2", 1), ("b", 4 * DAY, "1", 1), ("c", 5 * DAY, "1", 1)]), TRADES)
+    after = _files(path)
+    assert _ids(spark, path) == {"a": 3, "b": 4, "c": 5}
+    for new in (4, 5):
+        assert {os.path.basename(f) for f in _in_day(after, new)} <= staged
+
+
 def test_a_repeated_load_touches_the_same_days(spark, scratch):
     root, schema, seen = os.path.join(scratch, "trades"), stored_schema(TRADES), []
     path = backfill_table(_landed_trades(spark, [("a", 3 * DAY, "1", 0)]), TRADES, root)
