@@ -6,8 +6,8 @@ partners at the threshold were seen to lie. The vectors at home in a region and
 search it are cut into blocks of bounded size, and each task searches one block for another. In a task, overlapping cluster
 shards give every vector its nearest neighbours, of which robust pruning keeps those that
 lead in different directions; the shards' lists are united into one flat graph. A greedy
-search from the shards' medoids leads each query to its surroundings, and from there the
-range grows for as long as vectors within the threshold turn up. Every link is verified in
+search from the shards' medoids leads queries that lie together to their surroundings, and
+from there the range grows for as long as vectors within the threshold turn up. Every link is verified in
 double precision, and a sample of vectors that have partners is compared with the whole
 block: where less is found than asked for, the search is repeated with more width, and in
 the end with all.
@@ -30,6 +30,7 @@ from perpflow.session import shared_root
 SHARD = 512
 DEGREE = 24
 QUERIES = 512
+TOGETHER = 64
 TASK = ("region", "home_block", "asked_block")
 
 
@@ -53,7 +54,8 @@ def pruned_neighbours(unit: np.ndarray, degree: int, slack: float = 1.2) -> np.n
     """
     gap = np.maximum(2 - 2 * unit @ unit.T, 0)
     np.fill_diagonal(gap, np.inf)
-    order = np.argsort(gap, axis=1)[:, : 4 * degree]
+    order = np.argpartition(gap, min(4 * degree, len(unit)) - 1, axis=1)[:, : 4 * degree]
+    order = np.take_along_axis(order, np.argsort(np.take_along_axis(gap, order, axis=1), axis=1), axis=1)
     rows = np.arange(len(unit))
     far = np.take_along_axis(gap, order, axis=1)
     open_, out = np.isfinite(far), np.full((len(unit), degree), -1)
@@ -83,61 +85,47 @@ def flat_graph(unit: np.ndarray, shard: int = SHARD, degree: int = DEGREE) -> tu
                 at, k = np.nonzero(found >= 0)
                 lists.append(np.stack([part[at], part[found[at, k]]], axis=1))
     links = np.concatenate(lists)
-    links = np.unique(np.concatenate([links, links[:, ::-1]]), axis=0)
-    place = np.arange(len(links)) - np.searchsorted(links[:, 0], links[:, 0])
+    start, end = np.divmod(np.unique(np.concatenate([links, links[:, ::-1]]) @ [len(unit), 1]), len(unit))
+    place = np.arange(len(start)) - np.searchsorted(start, start)
     graph = np.full((len(unit), place.max(initial=0) + 1), -1)
-    graph[links[:, 0], place] = links[:, 1]
+    graph[start, place] = end
     return graph, np.unique(medoids)
 
 
 def range_search(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray, threshold: float | np.ndarray, width: int) -> np.ndarray:
     """For each query (row) and vector (column): whether it was found within the threshold, one for all or one for each query.
 
-    A search with room for every vector compares the queries with all.
+    Queries that start from the same medoid walk the graph together, so that each step is
+    one product of matrices. A search with room for every vector compares the queries with all.
     """
     threshold = np.broadcast_to(threshold, len(queries))
     if width >= len(unit):
         return queries @ unit.T >= threshold[:, None]
-    n, q = len(unit), np.arange(len(queries))
-    seen, hit = np.zeros((len(queries), n + 1), bool), np.zeros((len(queries), n), bool)
-    seen[:, -1] = True  # the place of missing neighbours
-
-    def visit(row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        new = ~seen[row, node]
-        code = np.unique(row[new] * n + node[new])
-        row, node = code // n, code % n
-        seen[row, node] = True
-        near = np.concatenate([np.zeros(0), *[np.einsum("ij,ij->i", queries[row[i : i + 50_000]], unit[node[i : i + 50_000]]) for i in range(0, len(row), 50_000)]])
-        within = near >= threshold[row]
-        hit[row[within], node[within]] = True
-        return row, node, near
-
-    start = queries @ unit[medoids].T
-    seen[:, medoids] = True
-    hit[:, medoids] = start >= threshold[:, None]
-    top = np.argsort(-start, axis=1)[:, :width]
-    beam, value = medoids[top], np.take_along_axis(start, top, axis=1)
-    done = np.zeros(beam.shape, bool)
-    while not done.all():
-        best = np.where(done, -np.inf, value).argmax(axis=1)
-        live = ~done[q, best]
-        done[q, best] = True
-        row, node, near = visit(np.repeat(q[live], graph.shape[1]), graph[beam[q[live], best[live]]].reshape(-1))
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        wide = np.full((len(q), place.max(initial=-1) + 1), -np.inf)
-        nodes = np.zeros(wide.shape, np.int64)
-        wide[row, place], nodes[row, place] = near, node
-        value, beam, done = np.hstack([value, wide]), np.hstack([beam, nodes]), np.hstack([done, np.isinf(wide)])
-        top = np.argsort(-value, axis=1)[:, :width]
-        value, beam, done = (np.take_along_axis(x, top, axis=1) for x in (value, beam, done))
-    row, node = np.nonzero(hit)
-    while len(row):
-        near_row, near_node = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i in range(0, len(row), 20_000):
-            r, m, s = visit(np.repeat(row[i : i + 20_000], graph.shape[1]), graph[node[i : i + 20_000]].reshape(-1))
-            near_row.append(r[s >= threshold[r]])
-            near_node.append(m[s >= threshold[r]])
-        row, node = np.concatenate(near_row), np.concatenate(near_node)
+    hit = np.zeros((len(queries), len(unit)), bool)
+    order = np.argsort((queries @ unit[medoids].T).argmax(axis=1), kind="stable")
+    for i in range(0, len(order), TOGETHER):
+        at = order[i : i + TOGETHER]
+        hit[at] = _walk(unit, graph, medoids, queries[at], threshold[at], width)
+    return hit
+
+
+def _walk(unit: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray, threshold: np.ndarray, width: int) -> np.ndarray:
+    """Vectors found within the threshold by queries that share their steps.
+
+    The walk goes on from vectors that are among the ``width`` nearest so far of any query, or within its threshold.
+    """
+    hit, seen = np.zeros((len(queries), len(unit)), bool), np.zeros(len(unit) + 1, bool)
+    seen[-1] = True  # the place of missing neighbours
+    best, new = np.full((len(queries), width), -np.inf), medoids
+    while len(new):
+        seen[new] = True
+        near = queries @ unit[new].T
+        hit[:, new] = near >= threshold[:, None]
+        best = np.partition(np.hstack([best, near]), -width, axis=1)[:, -width:]
+        leads = (near >= np.minimum(best.min(axis=1), threshold)[:, None]).any(axis=0)
+        ahead = np.zeros(len(seen), bool)
+        ahead[graph[new[leads]]] = True
+        new = np.flatnonzero(ahead & ~seen)
     return hit
 
 

@@ -161,6 +161,12 @@ def test_graph_search_finds_nine_tenths(spark):
     assert hit.sum() >= 0.9 * truth.sum()
 
 
+def test_a_larger_label_needs_no_wider_search():
+    unit = np.random.default_rng(12).normal(size=(5000, 128))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    assert [embeddings.audited_graph(unit[:n], unit[:n], np.arange(n), 0.93, 0.98, 24, 64)[2] for n in (1000, 5000)] == [24, 24]
+
+
 def test_nearest_of_spread_vectors_is_found_without_comparing_all():
     unit = np.random.default_rng(7).normal(size=(2000, 32))
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
