@@ -175,7 +175,8 @@ def replace_days(
         stored = read_version(spark, path, schema)
         updates = updates.select(*schema.fieldNames()).checkpoint()
         hashed = F.xxhash64(key).alias("_key")
-        moved = [r[0] for r in stored.select(hashed, "day").join(updates.select(hashed), "_key", "left_semi").select("day").distinct().collect()]
+        keys = updates.where(F.col(key).isNotNull()).select(hashed)
+        moved = [r[0] for r in stored.select(hashed, "day").join(keys, "_key", "left_semi").select("day").distinct().collect()]
         if counted:
             known = stored.where(in_days(moved)).select(key).join(updates.select(key), key, "left_semi").count() if moved else 0
             counted(updates.count(), known)
